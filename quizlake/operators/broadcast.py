@@ -7,6 +7,8 @@ Above the limit the table is joined with an ordinary shuffle join.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,5 +22,14 @@ def bounded_broadcast(df: DataFrame, bound: DataFrame | None = None, max_rows: i
     ``bound`` is a stored table whose row count caps that of ``df``; counting a
     Parquet table reads only its footers.
     """
-    rows = (bound if bound is not None else df).count()
+    measured = bound if bound is not None else df
+    rows = _measured_rows.get(measured)
+    if rows is None:
+        rows = measured.count()
+        _measured_rows[measured] = rows
     return F.broadcast(df) if rows <= max_rows else df
+
+
+# Row counts already measured, per DataFrame object: a catalog used by several
+# joins of one plan is counted once.
+_measured_rows: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()

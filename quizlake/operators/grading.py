@@ -21,6 +21,8 @@ GRADED_COLUMNS = ["interaction_id", "user_id", "question_id", "user_answer", "el
 def graded_attempts(interactions: DataFrame, questions: DataFrame, extra_question_columns: tuple[str, ...] = ()) -> DataFrame:
     """Attempts with their answer key and tags; attempts at unknown questions drop out.
 
+    All attempt columns are kept; ``extra_question_columns`` adds catalog columns.
+
     Question ids match exactly (case and blanks matter).  ``is_correct`` is 1
     when the answer equals the key, both present, else 0.
     """
