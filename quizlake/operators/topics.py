@@ -125,9 +125,11 @@ def question_discrimination(graded: DataFrame) -> DataFrame:
     """
     accuracy = graded.groupBy("user_id").agg(F.avg("is_correct").alias("_accuracy"))
     joined = graded.select("user_id", "question_id", "is_correct").join(accuracy, "user_id")
+    x = F.col("is_correct").cast("double")
     per_question = joined.groupBy("question_id").agg(
         F.count(F.lit(1)).alias("attempts"),
-        F.corr(F.col("is_correct").cast("double"), F.col("_accuracy")).alias("_r"),
-        F.var_pop("is_correct").alias("_vx"), F.var_pop("_accuracy").alias("_vy"))
-    valid = (F.col("_vx") > 0) & (F.col("_vy") > 0) & ~F.isnan(F.col("_r"))
-    return per_question.select("question_id", "attempts", F.when(valid, F.col("_r")).alias("discrimination"))
+        F.covar_pop(x, F.col("_accuracy")).alias("_cov"),
+        F.stddev_pop(x).alias("_sx"), F.stddev_pop("_accuracy").alias("_sy"))
+    valid = (F.col("_sx") > 0) & (F.col("_sy") > 0)
+    r = F.try_divide(F.col("_cov"), F.col("_sx") * F.col("_sy"))
+    return per_question.select("question_id", "attempts", F.when(valid, r).alias("discrimination"))
