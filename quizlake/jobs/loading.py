@@ -27,6 +27,11 @@ def with_user_id(spark: SparkSession, folder: str) -> DataFrame:
     return logs.with_user_id(read_table(spark, folder, "log_files"))
 
 
+def rejected_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered '.csv' log files whose name carries no student id; they are reported, not loaded."""
+    return logs.rejected_files(read_table(spark, folder, "log_files"))
+
+
 def skipped_files(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered CSV log files that are empty or hold only a header."""
     return logs.skipped_files(*_delivery(spark, folder))
