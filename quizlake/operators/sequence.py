@@ -4,24 +4,21 @@ A window with no partition key (``row_number() OVER (ORDER BY ...)``) moves
 every row into a single task.  Here rows are range-partitioned on the sort
 key instead, so every partition holds a contiguous slice of the order (a hot
 key value is split by the sampled range bounds like any other).  Each
-partition numbers or sums its own rows; a table with one row per partition
-(proven small) turns those into global offsets that are broadcast back.
+partition numbers its own rows; a table with one row per partition (proven
+small) turns those into global offsets that are broadcast back.
 
-The numbered rows are checkpointed to the session's checkpoint folder before
-they are used twice: range bounds are sampled per job, so the partition
-totals and the rows must come from one materialised copy.  This also cuts
-the lineage, so a lost executor does not replay the whole upstream plan.
+The numbered rows are written once to a table below the session's checkpoint
+folder before they are used twice: range bounds are sampled per job, so the
+partition totals and the rows must come from one materialised copy.  This
+also cuts the lineage, so a lost executor does not replay the upstream plan.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from quizlake.session import checkpoint_root
+from quizlake.session import new_work_folder
 
 _PART_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
@@ -30,6 +27,21 @@ def _as_columns(order: list[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
+def _numbered(df: DataFrame, order: list[str | Column], label: str) -> DataFrame:
+    """Rows in range partitions of ``order``, with their partition and position in it, stored once."""
+    cols = _as_columns(order)
+    ranged = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+    mid = F.col("_mid")
+    numbered = ranged.select("*", F.monotonically_increasing_id().alias("_mid")).select(
+        *df.columns,
+        F.shiftright(mid, _PART_BITS).cast("int").alias("_pid"),
+        (mid - F.shiftleft(F.shiftright(mid, _PART_BITS), _PART_BITS)).alias("_row"),
+    )
+    path = new_work_folder(df.sparkSession, label)
+    numbered.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _partition_offsets(numbered: DataFrame, weight: Column) -> DataFrame:
     """Per partition: the weight of all earlier partitions and the total weight."""
     totals = numbered.groupBy("_pid").agg(F.sum(weight).alias("_part_total"))
@@ -48,15 +60,7 @@ def sequential_ids(df: DataFrame, order: list[str | Column], id_col: str, start:
     ``order`` must be a total order (ties broken by a unique key) for the ids
     to be reproducible.  ``start`` may be a literal or a scalar-subquery column.
     """
-    checkpoint_root(df.sparkSession)
-    cols = _as_columns(order)
-    ranged = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
-    mid = F.monotonically_increasing_id()
-    numbered = ranged.select("*", mid.alias("_mid")).select(
-        *df.columns,
-        F.shiftright(F.col("_mid"), _PART_BITS).cast("int").alias("_pid"),
-        (F.col("_mid") - F.shiftleft(F.shiftright(F.col("_mid"), _PART_BITS), _PART_BITS)).alias("_row"),
-    ).checkpoint(eager=True)
+    numbered = _numbered(df, order, "sequence")
     offsets = _partition_offsets(numbered, F.lit(1))
     start_col = F.lit(start) if not isinstance(start, Column) else start
     joined = numbered.join(offsets, "_pid", "inner")
@@ -64,35 +68,17 @@ def sequential_ids(df: DataFrame, order: list[str | Column], id_col: str, start:
         (start_col.cast("long") + F.col("_part_offset") + F.col("_row") + 1).alias(id_col), *df.columns)
 
 
-def _cumulative_weights(schema: T.StructType, weight: str):
-    def run(batches):
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        running = 0
-        for pdf in batches:
-            w = pdf[weight].to_numpy(dtype=np.int64)
-            cum = np.cumsum(w) + running
-            out = pdf.copy()
-            out["_pid"] = np.int32(pid)
-            out["_before"] = pd.Series(cum - w, dtype="int64")
-            if len(w):
-                running = int(cum[-1])
-            yield out
-
-    return run
-
-
 def prefix_sums(df: DataFrame, order: list[str | Column], weight: str) -> DataFrame:
-    """Add ``before`` (sum of ``weight`` over all rows strictly earlier in ``order``) and ``total``."""
-    checkpoint_root(df.sparkSession)
-    cols = _as_columns(order)
-    ranged = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
-    schema = T.StructType(df.schema.fields + [T.StructField("_pid", T.IntegerType()),
-                                              T.StructField("_before", T.LongType())])
-    numbered = ranged.mapInPandas(_cumulative_weights(schema, weight), schema).checkpoint(eager=True)
+    """Add ``before`` (sum of ``weight`` over all rows strictly earlier in ``order``) and ``total``.
+
+    Within a partition the running sum is a window over that partition's own
+    rows (keyed by partition, so no partition is ever merged with another).
+    """
+    numbered = _numbered(df, order, "prefix")
+    within = Window.partitionBy("_pid").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    running = numbered.withColumn("_before", F.coalesce(F.sum(weight).over(within), F.lit(0)).cast("long"))
     offsets = _partition_offsets(numbered, F.col(weight))
-    joined = numbered.join(offsets, "_pid", "inner")
+    joined = running.join(offsets, "_pid", "inner")
     return joined.select(*df.columns, (F.col("_part_offset") + F.col("_before")).alias("before"),
                          F.col("_grand_total").alias("total"))
 
