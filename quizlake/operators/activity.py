@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quizlake.functions.expressions import is_correct, percent
 from quizlake.operators.broadcast import bounded_broadcast
-from quizlake.operators.sequence import ranks_by_value
+from quizlake.operators.sequence import ranks_by_value, with_previous
 
 MS_PER_DAY = 86_400_000
 SESSION_GAP_MS = 1_800_000
@@ -89,16 +89,32 @@ def student_daily_activity(graded: DataFrame) -> DataFrame:
 
 
 def student_sessions(interactions: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Study sessions: a new one starts after more than ``gap_ms`` without activity."""
-    order = Window.partitionBy("user_id").orderBy("timestamp", "interaction_id")
-    marked = interactions.select(
-        "user_id", "timestamp", "interaction_id",
-        F.when(F.col("timestamp") - F.lag("timestamp").over(order) <= gap_ms, 0).otherwise(1).alias("_start"))
-    numbered = marked.withColumn(
-        "session_no", F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"))
-    return numbered.groupBy(F.col("user_id").alias("student_id"), "session_no").agg(
-        F.min("timestamp").alias("start_ts"), F.max("timestamp").alias("end_ts"),
-        F.count(F.lit(1)).alias("attempts"))
+    """Study sessions: a new one starts at a student's first row and after more than ``gap_ms`` idle.
+
+    Rows are ordered by (student, timestamp, id) over range partitions.  A
+    running count of session starts over that global order gives every
+    session a unique number; sessions are then plain groups (partially
+    aggregated), and each student's sessions are renumbered from 1 by
+    subtracting the student's first number (a join that adaptive execution
+    splits when one student is hot).  No step gathers one student's rows.
+    """
+    rows = interactions.select("interaction_id", "user_id", "timestamp")
+    previous = with_previous(rows, "user_id", ["timestamp", "interaction_id"], ["timestamp"])
+    starts = previous.withColumn("_start", F.when(
+        F.col("timestamp") - F.col("prev_timestamp") <= gap_ms, 0).otherwise(1))
+    within = Window.partitionBy("_pid").orderBy("_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = starts.withColumn("_in_part", F.sum("_start").over(within))
+    part_starts = counted.groupBy("_pid").agg(F.sum("_start").alias("_n"))
+    offsets = F.broadcast(part_starts.select(
+        "_pid", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+                           F.lit(0)).alias("_offset")))
+    numbered = counted.join(offsets, "_pid").withColumn("_session", F.col("_offset") + F.col("_in_part"))
+    sessions = numbered.groupBy("user_id", "_session").agg(
+        F.min("timestamp").alias("start_ts"), F.max("timestamp").alias("end_ts"), F.count(F.lit(1)).alias("attempts"))
+    firsts = sessions.groupBy("user_id").agg(F.min("_session").alias("_first"))
+    return sessions.join(firsts, "user_id").select(
+        F.col("user_id").alias("student_id"), (F.col("_session") - F.col("_first") + 1).cast("int").alias("session_no"),
+        "start_ts", "end_ts", "attempts")
 
 
 def solving_session_stats(interactions: DataFrame, questions: DataFrame) -> DataFrame:

@@ -83,6 +83,33 @@ def prefix_sums(df: DataFrame, order: list[str | Column], weight: str) -> DataFr
                          F.col("_grand_total").alias("total"))
 
 
+def with_previous(df: DataFrame, key: str, order: list[str | Column], columns: list[str]) -> DataFrame:
+    """Add ``prev_<c>`` for each column: its value on the row just before, within the same ``key``.
+
+    Rows are ordered by ``key`` then ``order`` across range partitions; within a
+    partition the previous row comes from a window keyed by the partition, and
+    the first row of a partition takes the last row of the nearest earlier
+    non-empty partition (a table with one row per partition).  One key holding
+    a third of all rows is spread over many partitions like any other.
+    """
+    numbered = _numbered(df, [key, *order], "previous")
+    within = Window.partitionBy("_pid").orderBy("_row")
+    carried = [key, *columns]
+    lagged = numbered.select("*", *[F.lag(c).over(within).alias(f"_lag_{c}") for c in carried])
+    last_rows = numbered.groupBy("_pid").agg(F.max_by(F.struct(*carried), "_row").alias("_last"))
+    carry_in = F.broadcast(last_rows.select(
+        "_pid", F.lag("_last").over(Window.orderBy("_pid")).alias("_carry")))
+    joined = lagged.join(carry_in, "_pid", "left")
+    first_in_part = F.col("_row") == 0
+
+    def previous(c: str) -> Column:
+        return F.when(first_in_part, F.col(f"_carry.{c}")).otherwise(F.col(f"_lag_{c}"))
+
+    same_key = previous(key) == F.col(key)
+    return joined.select(*df.columns, *[F.when(same_key, previous(c)).alias(f"prev_{c}") for c in columns],
+                         "_pid", "_row")
+
+
 def ranks_by_value(df: DataFrame, value: str) -> DataFrame:
     """Add, per row, how many rows have a higher and a lower ``value``, and the row total.
 
