@@ -3,7 +3,9 @@
 Per (student, question) results use grouped aggregates with ``min``/``max``
 of an ordered struct instead of windows, so they get map-side partial
 aggregation.  Order-dependent per-student sequences (rolling accuracy,
-sessions) use windows partitioned by student.
+sessions) work over range partitions of the global (student, time) order
+rather than one window per student, so no student's history has to fit one
+task.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quizlake.functions.expressions import is_correct, percent
 from quizlake.operators.broadcast import bounded_broadcast
-from quizlake.operators.sequence import ranks_by_value, with_previous
+from quizlake.operators.sequence import global_positions, ranks_by_value, with_previous
 
 MS_PER_DAY = 86_400_000
 SESSION_GAP_MS = 1_800_000
@@ -67,15 +69,26 @@ def student_accuracy_rank(scores: DataFrame) -> DataFrame:
 
 
 def rolling_student_accuracy(graded: DataFrame, window_size: int = ROLLING_ATTEMPTS) -> DataFrame:
-    """At every graded attempt, the student's accuracy over it and up to 19 attempts before it."""
-    w = (Window.partitionBy("user_id").orderBy("timestamp", "interaction_id")
-         .rowsBetween(-(window_size - 1), Window.currentRow))
-    return graded.select(
-        "interaction_id", F.col("user_id").alias("student_id"), "timestamp",
-        F.count(F.lit(1)).over(w).cast("int").alias("window_attempts"),
-        F.sum("is_correct").over(w).alias("_correct"),
-    ).select("interaction_id", "student_id", "timestamp", "window_attempts",
-             percent("_correct", "window_attempts").alias("rolling_correctness"))
+    """At every graded attempt, the student's accuracy over it and up to ``window_size - 1`` attempts before it.
+
+    Attempts are placed in one global order (student, timestamp, id) over
+    range partitions, with a running count of correct answers.  A window of
+    w attempts ending at position g holds running(g) - running(g - w)
+    correct answers, where w is capped by the student's first position; the
+    value at g - w is fetched by an equi-join on position, which spreads
+    evenly whatever the students' sizes.
+    """
+    rows = graded.select("interaction_id", "user_id", "timestamp", "is_correct")
+    placed = global_positions(rows, ["user_id", "timestamp", "interaction_id"], "is_correct")
+    firsts = placed.groupBy("user_id").agg(F.min("_pos").alias("_first"))
+    sized = placed.join(firsts, "user_id").withColumn(
+        "window_attempts", F.least(F.lit(window_size).cast("long"), F.col("_pos") - F.col("_first") + 1))
+    earlier = placed.select(F.col("_pos").alias("_back"), F.col("_running").alias("_running_back"))
+    joined = sized.join(earlier, sized["_pos"] - sized["window_attempts"] == earlier["_back"], "left")
+    correct = F.col("_running") - F.coalesce(F.col("_running_back"), F.lit(0))
+    return joined.select("interaction_id", F.col("user_id").alias("student_id"), "timestamp",
+                         F.col("window_attempts").cast("int").alias("window_attempts"),
+                         percent(correct, F.col("window_attempts")).alias("rolling_correctness"))
 
 
 def student_daily_activity(graded: DataFrame) -> DataFrame:

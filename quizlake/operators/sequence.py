@@ -110,6 +110,22 @@ def with_previous(df: DataFrame, key: str, order: list[str | Column], columns: l
                          "_pid", "_row")
 
 
+def global_positions(df: DataFrame, order: list[str | Column], count_col: str) -> DataFrame:
+    """Add ``_pos`` (0-based position in ``order`` over all rows) and ``_running`` (inclusive running sum of ``count_col``)."""
+    numbered = _numbered(df, order, "positions")
+    within = Window.partitionBy("_pid").orderBy("_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = numbered.withColumn("_in_part", F.sum(count_col).over(within))
+    totals = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_rows"), F.sum(count_col).alias("_sum"))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = F.broadcast(totals.select(
+        "_pid",
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_row_offset"),
+        F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_sum_offset")))
+    joined = running.join(offsets, "_pid")
+    return joined.select(*df.columns, (F.col("_row_offset") + F.col("_row")).cast("long").alias("_pos"),
+                         (F.col("_sum_offset") + F.col("_in_part")).cast("long").alias("_running"))
+
+
 def ranks_by_value(df: DataFrame, value: str) -> DataFrame:
     """Add, per row, how many rows have a higher and a lower ``value``, and the row total.
 

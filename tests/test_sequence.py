@@ -68,3 +68,18 @@ def test_ranks_by_value_match_pandas(hot_log):
     want_higher = [(values > v).sum() for v in (pdf.sort_values("interaction_id")["timestamp"] % 97)]
     assert got["higher"].tolist() == want_higher
     assert (got["total"] == len(pdf)).all()
+
+
+def test_rolling_accuracy_matches_pandas(spark, hot_log):
+    df, pdf = hot_log
+    from pyspark.sql import functions as F
+    graded = df.withColumn("is_correct", (F.col("interaction_id") % 7 < 4).cast("int"))
+    got = activity.rolling_student_accuracy(graded).toPandas().sort_values("interaction_id").reset_index(drop=True)
+    p = pdf.copy()
+    p["is_correct"] = (p["interaction_id"] % 7 < 4).astype(int)
+    p = p.sort_values(["user_id", "timestamp", "interaction_id"])
+    p["n"] = p.groupby("user_id")["is_correct"].transform(lambda s: s.rolling(20, min_periods=1).count())
+    p["k"] = p.groupby("user_id")["is_correct"].transform(lambda s: s.rolling(20, min_periods=1).sum())
+    p = p.sort_values("interaction_id").reset_index(drop=True)
+    assert got["window_attempts"].tolist() == p["n"].astype(int).tolist()
+    assert np.allclose(got["rolling_correctness"].to_numpy(), (100.0 * p["k"] / p["n"]).to_numpy())
