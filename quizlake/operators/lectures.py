@@ -56,6 +56,11 @@ def uncovered_lectures(lectures: DataFrame, questions: DataFrame) -> DataFrame:
             .select("lecture_id", "video_length").distinct())
 
 
+def lecture_lookup(covered: DataFrame, lecture_id: str) -> DataFrame:
+    """One covered lecture by id (empty if it is unknown or uncovered)."""
+    return covered.where(F.col("lecture_id") == F.lit(lecture_id))
+
+
 def lecture_index(covered: DataFrame) -> DataFrame:
     """Ids of the lectures offered for diagnosis."""
     return covered.select("lecture_id").distinct()

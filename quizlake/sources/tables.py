@@ -28,6 +28,31 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def read_catalog(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read a question or lecture catalog delivered as CSV with a header, with its declared schema.
+
+    Columns bind by position; a header naming them differently is an error
+    rather than a silent shift.
+    """
+    return (spark.read.schema(SCHEMAS[table]).option("header", True).option("enforceSchema", False)
+            .option("mode", "FAILFAST").csv(path))
+
+
+# Columns each analysis reads, per table; the stored order is the schema's.
+ANALYSIS_COLUMNS = {
+    "interactions": ["user_id", "question_id", "user_answer", "elapsed_time"],
+    "questions": ["question_id", "correct_answer", "tags"],
+    "lectures": ["lecture_id", "tags", "video_length"],
+    "students": ["student_id"],
+}
+
+
+def project_columns(df: DataFrame, table: str, view: str = "stored") -> DataFrame:
+    """The stored column order of ``table`` (``view='stored'``) or the subset the reports read (``'analysis'``)."""
+    columns = SCHEMAS[table].fieldNames() if view == "stored" else ANALYSIS_COLUMNS[table]
+    return df.select(*columns)
+
+
 @dataclass(frozen=True)
 class Dataset:
     """The four analysed tables: the attempt log and its three dimensions."""
