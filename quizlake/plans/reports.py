@@ -78,7 +78,7 @@ def lecture_report(data: Dataset, lecture_id: str | None = None) -> DataFrame:
             "question_id",
             hundredths_to_double("time_h").alias("average_time_taken"),
             hundredths_to_double("correct_h").alias("average_correctness")))).alias("questions"))
-    report = covered.select("lecture_id").join(per_lecture, "lecture_id", "left")
+    report = covered.select("lecture_id").join(bounded_broadcast(per_lecture, data.lectures), "lecture_id", "left")
     empty = F.array().cast(per_lecture.schema["questions"].dataType)
     return report.select(
         "lecture_id",
