@@ -8,7 +8,7 @@ Batch reports live in :mod:`quizlake.jobs.batch`, ingestion and storage in
 :mod:`quizlake.jobs.loading`, streaming jobs in :mod:`quizlake.jobs.streams`
 and model fitting in :mod:`quizlake.jobs.models`.  Many jobs have a DuckDB
 statement beside them (``<job>.sql``) stating the same result over the same
-tables; :func:`reference_sql` returns it.
+tables; :func:`duckdb_statement` returns it.
 """
 
 from __future__ import annotations
@@ -16,11 +16,11 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql_names() -> list[str]:
-    """Names of the jobs that have a reference statement."""
+def statement_names() -> list[str]:
+    """Names of the jobs that have a DuckDB statement."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
 
 
-def reference_sql(name: str) -> str:
+def duckdb_statement(name: str) -> str:
     """The DuckDB statement stating job ``name``'s result over views named after the tables."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()

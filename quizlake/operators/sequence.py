@@ -126,6 +126,32 @@ def global_positions(df: DataFrame, order: list[str | Column], count_col: str) -
                          (F.col("_sum_offset") + F.col("_in_part")).cast("long").alias("_running"))
 
 
+def history_counts(df: DataFrame, keys: list[str], order: list[str], value: str, last: int | None = None,
+                   include_current: bool = False, prefix: str = "hist") -> DataFrame:
+    """Per row, how many earlier rows of the same ``keys`` there are and the sum of ``value`` over them.
+
+    Earlier means before in ``order``; ``last`` keeps only the nearest
+    ``last`` of them; ``include_current`` counts the row itself too.  Adds
+    ``<prefix>_n`` and ``<prefix>_sum``.  Rows are placed in one global order
+    over range partitions with a running sum; a group's span is its first
+    position (an aggregate joined back by key, which adaptive execution
+    splits when a key is hot) and the running sum at the span's start is
+    fetched by an equi-join on position.  No step gathers one key's rows.
+    """
+    placed = global_positions(df, [*keys, *order], value)
+    firsts = placed.groupBy(*keys).agg(F.min("_pos").alias("_first"))
+    end = F.col("_pos") if include_current else F.col("_pos") - 1
+    start = F.col("_first") if last is None else F.greatest(F.col("_first"), end - (last - 1))
+    spans = placed.join(firsts, keys).select(
+        "*", start.alias("_start"), (end - start + 1).alias(f"{prefix}_n"),
+        (F.col("_running") - (F.lit(0) if include_current else F.col(value))).alias("_running_end"))
+    lookup = placed.select(F.col("_pos").alias("_at"), F.col("_running").alias("_running_at"))
+    joined = spans.join(lookup, spans["_start"] - 1 == lookup["_at"], "left")
+    total = F.col("_running_end") - F.coalesce(F.col("_running_at"), F.lit(0))
+    return joined.select(*df.columns, F.col(f"{prefix}_n").cast("long").alias(f"{prefix}_n"),
+                         F.when(F.col(f"{prefix}_n") > 0, total).otherwise(F.lit(0)).cast("long").alias(f"{prefix}_sum"))
+
+
 def ranks_by_value(df: DataFrame, value: str) -> DataFrame:
     """Add, per row, how many rows have a higher and a lower ``value``, and the row total.
 

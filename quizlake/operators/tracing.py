@@ -8,8 +8,9 @@ training and held-out groups by a hash of their id, so no student is in
 both.  A logistic regression (Spark ML) is fitted on the training students
 and scores every attempt of the held-out students.
 
-History features use windows partitioned by student (and by student and
-question or topic) ordered by time; the question's accuracy is a
+History features are counted over range partitions of the global (student,
+time) order rather than with windows per student, so a student with a huge
+history is spread over many tasks; the question's accuracy is a
 catalog-sized aggregate joined by broadcast.
 """
 
@@ -19,11 +20,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quizlake.functions.tags import distinct_topic_tags
 from quizlake.operators.broadcast import bounded_broadcast
+from quizlake.operators.sequence import history_counts
 
 HOLDOUT_BUCKETS = 5  # one student in five is held out
 RECENT_ATTEMPTS = 10
@@ -43,34 +45,29 @@ def _smoothed(correct, attempts, prior: float = 0.5, weight: float = 1.0):
 def attempt_features(graded: DataFrame, questions: DataFrame) -> DataFrame:
     """One row per graded attempt with history features, the label and the held-out flag."""
     order = ["timestamp", "interaction_id"]
-    before = Window.partitionBy("user_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    recent = Window.partitionBy("user_id").orderBy(*order).rowsBetween(-RECENT_ATTEMPTS, -1)
-    same_question = Window.partitionBy("user_id", "question_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     held_out = is_held_out()
     train_accuracy = (graded.where(~held_out).groupBy("question_id")
                       .agg(_smoothed(F.sum("is_correct"), F.count(F.lit(1)), weight=5.0).alias("question_accuracy")))
     topics = questions.select("question_id", F.element_at(distinct_topic_tags("tags"), 1).alias("topic"))
-    with_topic = graded.join(bounded_broadcast(topics, questions), "question_id", "left")
-    same_topic = Window.partitionBy("user_id", "topic").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    rows = with_topic.select(
-        "interaction_id", "user_id", "question_id", "is_correct", held_out.alias("held_out"),
-        F.count(F.lit(1)).over(before).alias("_n"), F.sum("is_correct").over(before).alias("_k"),
-        F.count(F.lit(1)).over(recent).alias("_rn"), F.sum("is_correct").over(recent).alias("_rk"),
-        F.count(F.lit(1)).over(same_question).alias("_qn"), F.sum("is_correct").over(same_question).alias("_qk"),
-        F.count(F.lit(1)).over(same_topic).alias("_tn"), F.sum("is_correct").over(same_topic).alias("_tk"),
-    )
+    base = graded.join(bounded_broadcast(topics, questions), "question_id", "left").select(
+        "interaction_id", "user_id", "question_id", "timestamp", "is_correct",
+        F.coalesce(F.col("topic"), F.lit("")).alias("topic"))
+    rows = history_counts(base, ["user_id"], order, "is_correct", prefix="_all")
+    rows = history_counts(rows, ["user_id"], order, "is_correct", last=RECENT_ATTEMPTS, prefix="_recent")
+    rows = history_counts(rows, ["user_id", "question_id"], order, "is_correct", prefix="_question")
+    rows = history_counts(rows, ["user_id", "topic"], order, "is_correct", prefix="_topic")
     rows = rows.join(bounded_broadcast(train_accuracy, questions), "question_id", "left")
-    zero = F.lit(0)
     return rows.select(
-        "interaction_id", "user_id", "question_id", "held_out", F.col("is_correct").cast("double").alias("label"),
-        F.log1p(F.col("_n")).alias("prior_attempts_log"),
-        _smoothed(F.coalesce(F.col("_k"), zero), F.col("_n")).alias("prior_accuracy"),
-        _smoothed(F.coalesce(F.col("_rk"), zero), F.col("_rn")).alias("recent_accuracy"),
-        F.col("_qn").cast("double").alias("question_prior_attempts"),
-        _smoothed(F.coalesce(F.col("_qk"), zero), F.col("_qn")).alias("question_prior_accuracy"),
-        _smoothed(F.coalesce(F.col("_tk"), zero), F.col("_tn")).alias("topic_prior_accuracy"),
+        "interaction_id", "user_id", "question_id", held_out.alias("held_out"),
+        F.col("is_correct").cast("double").alias("label"),
+        F.log1p(F.col("_all_n")).alias("prior_attempts_log"),
+        _smoothed(F.col("_all_sum"), F.col("_all_n")).alias("prior_accuracy"),
+        _smoothed(F.col("_recent_sum"), F.col("_recent_n")).alias("recent_accuracy"),
+        F.col("_question_n").cast("double").alias("question_prior_attempts"),
+        _smoothed(F.col("_question_sum"), F.col("_question_n")).alias("question_prior_accuracy"),
+        _smoothed(F.col("_topic_sum"), F.col("_topic_n")).alias("topic_prior_accuracy"),
         F.coalesce(F.col("question_accuracy"), F.lit(0.5)).alias("question_accuracy"),
-        (F.col("_n") > 0).cast("double").alias("has_history"),
+        (F.col("_all_n") > 0).cast("double").alias("has_history"),
     )
 
 
