@@ -199,6 +199,16 @@ def retry_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return activity.retry_outcomes(_graded(read_dataset(spark, folder)))
 
 
+def retry_gain_by_question(spark: SparkSession, folder: str) -> DataFrame:
+    """Per question: how often retrying turned a wrong first try into a right last one, and the reverse."""
+    return activity.retry_gain_by_question(_graded(read_dataset(spark, folder)))
+
+
+def time_by_correctness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per question: mean seconds of right and of wrong answers."""
+    return activity.time_by_correctness(_graded(read_dataset(spark, folder)))
+
+
 def student_accuracy_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Rank and percentile of every student by percent correct."""
     return activity.student_accuracy_rank(students.student_scores(_graded(read_dataset(spark, folder))))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quizlake.functions.expressions import is_correct, percent
+from quizlake.functions.expressions import is_correct, is_wrong, percent
 from quizlake.operators.broadcast import bounded_broadcast
 from quizlake.operators.sequence import global_positions, ranks_by_value, with_previous
 
@@ -54,6 +54,39 @@ def retry_outcomes(graded: DataFrame) -> DataFrame:
         (F.col("last.is_correct") == 1).alias("last_correct"))
 
 
+def retry_gain_by_question(graded: DataFrame) -> DataFrame:
+    """Per question tried more than once by some student: how often retrying turned a wrong first try right.
+
+    Built on :func:`retry_outcomes`: ``retried`` counts (student, question)
+    pairs with two or more graded attempts, ``fixed`` those whose first try was
+    wrong and last right, ``broken`` the reverse; ``net_gain`` is
+    100 x (fixed - broken) / retried.
+    """
+    outcomes = retry_outcomes(graded)
+    per_question = outcomes.groupBy("question_id").agg(
+        F.count(F.lit(1)).alias("retried"),
+        F.count(F.when(~F.col("first_correct") & F.col("last_correct"), True)).alias("fixed"),
+        F.count(F.when(F.col("first_correct") & ~F.col("last_correct"), True)).alias("broken"))
+    return per_question.withColumn("net_gain", percent(F.col("fixed") - F.col("broken"), F.col("retried")))
+
+
+def time_by_correctness(graded: DataFrame) -> DataFrame:
+    """Per question: mean seconds of right and of wrong answers (known times only), a sign of guessing."""
+    right = F.col("is_correct") == 1
+    wrong = is_wrong()
+    timed = F.col("elapsed_time").isNotNull()
+    per_question = graded.groupBy("question_id").agg(
+        F.count(F.when(right & timed, True)).alias("right_timed"),
+        F.sum(F.when(right, F.col("elapsed_time").cast("long"))).alias("_right_ms"),
+        F.count(F.when(wrong & timed, True)).alias("wrong_timed"),
+        F.sum(F.when(wrong, F.col("elapsed_time").cast("long"))).alias("_wrong_ms"))
+    return per_question.select(
+        "question_id", "right_timed",
+        F.when(F.col("right_timed") > 0, F.col("_right_ms") / F.col("right_timed") / F.lit(1000)).alias("right_seconds"),
+        "wrong_timed",
+        F.when(F.col("wrong_timed") > 0, F.col("_wrong_ms") / F.col("wrong_timed") / F.lit(1000)).alias("wrong_seconds"))
+
+
 def student_accuracy_rank(scores: DataFrame) -> DataFrame:
     """Competition rank of every student by percent correct, and their percentile.
 
