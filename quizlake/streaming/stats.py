@@ -1,6 +1,7 @@
 """Question statistics and student scores kept current while attempts arrive as a stream.
 
-Attempts are graded with a stream-static join to the catalog and summed per
+Attempts are graded with a stream-static join to the catalog (broadcast after
+its size check) and summed per
 question or per student in Spark's checkpointed state store.  Each
 micro-batch emits the keys it changed (update mode); the sink keeps every
 batch's changes, and the current table is the newest row per key.  Late rows
@@ -14,11 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quizlake.functions.expressions import is_correct, mean_seconds, percent
+from quizlake.operators.broadcast import bounded_broadcast
 from quizlake.streaming.sinks import latest_per_key, write_batch
 
 
 def _graded_stream(attempts: DataFrame, questions: DataFrame) -> DataFrame:
-    catalog = F.broadcast(questions.select("question_id", "correct_answer"))
+    catalog = bounded_broadcast(questions.select("question_id", "correct_answer"), questions)
     return attempts.join(catalog, "question_id", "inner").withColumn("is_correct", is_correct())
 
 
