@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,15 +31,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that write intermediate or side tables put them below this folder, so
-    every executor of a cluster sees them.  The session must name it.
+    every executor of a cluster sees them.  A cluster session must name it; a
+    local session without one gets a fresh temporary folder.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and spark.sparkContext.master.startswith("local"):
+            # a single-machine session has no shared storage to name; use a fresh private folder
+            root = tempfile.mkdtemp(prefix="run-")
         if root:
             spark.sparkContext.setCheckpointDir(root)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+        raise RuntimeError("spark.checkpoint.dir is not set; name a folder on storage every executor can reach")
     return root
 
 
