@@ -71,7 +71,7 @@ def hundredths_to_double(hundredths: str | Column) -> Column:
     return hundredths / F.lit(100.0)
 
 
-def round2_half_up(num: str | Column, den: str | Column) -> Column:
+def round_ratio(num: str | Column, den: str | Column) -> Column:
     """``num / den`` rounded half-up to two decimals, computed on exact integers."""
     return hundredths_to_double(half_up_div(num, den))
 

@@ -33,7 +33,7 @@ def delivery(spark):
     for name, text in FILES.items():
         with open(os.path.join(folder, name), "w", newline="") as handle:
             handle.write(text)
-    return logs.read_log_folder(spark, folder)
+    return logs.read_student_logs(spark, folder)
 
 
 def test_folder_listing_and_lines(delivery):
