@@ -104,3 +104,17 @@ def test_merge_inserts_only_new_keys(spark, delivery):
         (6, "u1.csv", 2), (7, "u007.csv", 2), (8, "u9.csv", 2), (9, "u10.csv", 2)]
     all_rows = existing.unionByName(spark.createDataFrame(merged).select(*existing.columns))
     assert ingest.merge_new_attempts(log_files, log_lines, all_rows).count() == 0
+
+
+def test_resume_after_its_own_manifest_loads_nothing(spark, delivery):
+    log_files, log_lines = delivery
+    loaded = spark.createDataFrame([("u1.csv",)], "file_name string")
+    existing = spark.createDataFrame([], "interaction_id long, user_id long, timestamp long, solving_id int, "
+                                         "question_id string, user_answer string, elapsed_time int")
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = ingest.resume_ingest(log_files, log_lines, loaded, existing, store)
+    assert first.count() == 3
+    manifest = loaded.unionByName(spark.read.parquet(os.path.join(store, "loaded_files")).select("file_name"))
+    stored = spark.read.parquet(os.path.join(store, "interactions")).drop("batch", "file_name")
+    again = ingest.resume_ingest(log_files, log_lines, manifest, stored, store)
+    assert again.count() == 0
