@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quizlake.operators.sequence import sequential_ids
 
 
 def difficulty_order() -> list:
@@ -19,13 +20,12 @@ def difficulty_order() -> list:
 def questions_by_difficulty(stats: DataFrame) -> DataFrame:
     """All attempted questions with their position 1..N in difficulty order.
 
-    The input has one row per attempted catalog question, so its size is
-    bounded by the fixed-size catalog; numbering it in one ordered window is
-    cheap at any log size.
+    Positions come from range partitions of the order with per-partition
+    offsets, so no single task numbers the whole table.
     """
     ordered = stats.select("question_id", "average_time_taken", "average_correctness")
-    position = F.row_number().over(Window.orderBy(*difficulty_order())).cast("long")
-    return ordered.select(position.alias("position"), "question_id", "average_time_taken", "average_correctness")
+    numbered = sequential_ids(ordered, difficulty_order(), "position", start=0)
+    return numbered.select("position", "question_id", "average_time_taken", "average_correctness")
 
 
 def hardest_questions(stats: DataFrame, k: int = 20) -> DataFrame:
