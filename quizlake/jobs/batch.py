@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quizlake.operators import activity, difficulty, grading, lectures, quality, quantiles, students, topics
 from quizlake.plans import reports
