@@ -1,0 +1 @@
+"""Column expressions: correctness, seconds, percentages, exact rounding, topic-tag tokens."""
