@@ -208,6 +208,11 @@ def time_by_correctness(spark: SparkSession, folder: str) -> DataFrame:
     return activity.time_by_correctness(_graded(read_dataset(spark, folder)))
 
 
+def learning_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Percent correct by attempt number band (1st, 2nd, ... 201st+ attempt of a student)."""
+    return activity.learning_curve(_graded(read_dataset(spark, folder)))
+
+
 def student_accuracy_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Rank and percentile of every student by percent correct."""
     return activity.student_accuracy_rank(students.student_scores(_graded(read_dataset(spark, folder))))

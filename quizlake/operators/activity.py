@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quizlake.functions.expressions import is_correct, is_wrong, percent
 from quizlake.operators.broadcast import bounded_broadcast
-from quizlake.operators.sequence import global_positions, ranks_by_value, with_previous
+from quizlake.operators.sequence import global_positions, history_counts, ranks_by_value, with_previous
 
 MS_PER_DAY = 86_400_000
 SESSION_GAP_MS = 1_800_000
@@ -87,6 +87,33 @@ def time_by_correctness(graded: DataFrame) -> DataFrame:
         F.when(F.col("wrong_timed") > 0, F.col("_wrong_ms") / F.col("wrong_timed") / F.lit(1000)).alias("wrong_seconds"))
 
 
+# Attempt-number bands of the learning curve: (first attempt number, label), in order.
+LEARNING_BANDS = [(1, "1"), (2, "2"), (3, "3"), (4, "4"), (5, "5"), (6, "6-10"), (11, "11-20"), (21, "21-50"),
+                  (51, "51-100"), (101, "101-200"), (201, "201+")]
+
+
+def learning_curve(graded: DataFrame) -> DataFrame:
+    """Percent correct by how many graded attempts the student had made before, over all students.
+
+    A student's attempts are numbered 1, 2, ... by timestamp, then id; the
+    numbering is counted over range partitions, so a very active student is
+    spread over many tasks.  Attempt numbers are grouped into bands.
+    """
+    rows = graded.select("interaction_id", "user_id", "timestamp", "is_correct")
+    numbered = history_counts(rows, ["user_id"], ["timestamp", "interaction_id"], "is_correct", prefix="_prior")
+    attempt_no = F.col("_prior_n") + 1
+    band_start = F.lit(LEARNING_BANDS[-1][0])
+    band = F.lit(LEARNING_BANDS[-1][1])
+    for (start, label), (next_start, _) in reversed(list(zip(LEARNING_BANDS, LEARNING_BANDS[1:]))):
+        band_start = F.when(attempt_no < next_start, F.lit(start)).otherwise(band_start)
+        band = F.when(attempt_no < next_start, F.lit(label)).otherwise(band)
+    per_band = numbered.groupBy(band_start.alias("band_start"), band.alias("attempt_band")).agg(
+        F.count(F.lit(1)).alias("attempts"), F.sum("is_correct").cast("long").alias("correct_attempts"),
+        F.countDistinct("user_id").alias("students"))
+    return per_band.select(F.col("band_start").cast("int").alias("band_start"), "attempt_band", "students", "attempts",
+                           "correct_attempts", percent("correct_attempts", "attempts").alias("correctness"))
+
+
 def student_accuracy_rank(scores: DataFrame) -> DataFrame:
     """Competition rank of every student by percent correct, and their percentile.
 
