@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quizlake.llm.components import connected_components
-from quizlake.llm.shingles import mixed, shingle_hashes
+from quizlake.llm.shingles import mixed, shingle_hashes, text_slices
 from quizlake.llm.tables import read_corpus, stored
 
 BANDS, BAND_REGISTERS = 48, 5
@@ -85,8 +85,8 @@ def estimated_similarity(registers: np.ndarray, size: int, others: np.ndarray, s
 def _sketch_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     places = mixed(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
     for batch in batches:
-        for at in range(0, len(batch), 1_000):
-            part = batch.iloc[at:at + 1_000]
+        for rows in text_slices(batch["text"].tolist()):
+            part = batch.iloc[rows]
             sets = list(shingle_hashes(part["text"]))
             keyed = mixed(sketches(sets).astype(np.uint64) + places) * places
             bands = mixed(keyed.reshape(len(sets), BANDS, BAND_REGISTERS).sum(axis=2, dtype=np.uint64)).view(np.int64)
@@ -133,7 +133,8 @@ def _verify(rows: pd.DataFrame) -> pd.DataFrame:
     found: list[tuple[int, int]] = []
     ids = rows["row"].tolist()
     for (_, a, b), part in rows.groupby(["cluster", "first_block", "second_block"], sort=False):
-        sets = list(shingle_hashes(part["text"]))
+        texts = part["text"].tolist()
+        sets = [s for rows in text_slices(texts) for s in shingle_hashes(texts[rows])]
         registers = sketches(sets)
         begin, blocks = part.index[0], part["block"].tolist()
         first = [i for i, block in enumerate(blocks) if block == a]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
@@ -19,6 +19,23 @@ _AS_WORDS = bytes(32 if chr(b) in WHITE_SPACE else b + 32 if 65 <= b <= 90 else
 _AS_WORDS_CASED = bytes(32 if chr(b) in WHITE_SPACE else b for b in range(256))
 
 
+# Bytes of text whose hashes are computed together; the arrays take some fifty times as much memory.
+SLICE_BYTES = 2_000_000
+
+
+def text_slices(texts: Sequence[str | None]) -> Iterator[slice]:
+    """Consecutive slices of about SLICE_BYTES characters of text, each with one text at least."""
+    begin = total = 0
+    for i, text in enumerate(texts):
+        length = len(text) if text else 0
+        if total and total + length > SLICE_BYTES:
+            yield slice(begin, i)
+            begin, total = i, 0
+        total += length
+    if begin < len(texts):
+        yield slice(begin, len(texts))
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """64-bit values spread evenly, one to one."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
