@@ -27,6 +27,8 @@ MIN_GROUP = 200
 # (the median of a chi-squared variable with six degrees of freedom).
 CUTOFF = 125.0
 _MEDIAN_DISTANCE = 5.35
+# Groups up to which their estimates (a few hundred bytes each) are sent to every task.
+MAX_BROADCAST_GROUPS = 50_000
 
 
 def _features() -> list[Column]:
@@ -110,17 +112,22 @@ def outlier_distances(vectors: DataFrame, n: int) -> DataFrame:
     that is closest under the last estimate.
     """
     x = [F.col("x")[i] for i in range(n)]
+    few = vectors.select("group").distinct().count() <= MAX_BROADCAST_GROUPS
+
+    def per_group(estimates: DataFrame) -> DataFrame:
+        return F.broadcast(estimates) if few else estimates
+
     medians = vectors.groupBy("group").agg(*[F.percentile_approx(x[i], 0.5, 1_000).alias(f"m{i}") for i in range(n)])
-    measured = vectors.join(medians, "group").withColumn(
+    measured = vectors.join(per_group(medians), "group").withColumn(
         "distance", sum(((x[i] - F.col(f"m{i}")) ** 2 for i in range(n)), F.lit(0.0)))
     for step in range(CONCENTRATION_STEPS + 1):
         half = measured.groupBy("group").agg(F.percentile_approx("distance", 0.5, 1_000).alias("half"))
         if step == CONCENTRATION_STEPS:
             scale = F.lit(_MEDIAN_DISTANCE) / F.greatest("half", F.lit(1.0))
-            return measured.join(half, "group").select("group", "row", (F.col("distance") * scale).alias("distance"))
-        closest = measured.join(half, "group").where("distance <= half").select("group", "x")
+            return measured.join(per_group(half), "group").select("group", "row", (F.col("distance") * scale).alias("distance"))
+        closest = measured.join(per_group(half), "group").where("distance <= half").select("group", "x")
         estimate = stored(_estimate(closest, n), "estimate")
-        measured = vectors.join(estimate, "group").select("group", "row", "x", _distance(n).alias("distance"))
+        measured = vectors.join(per_group(estimate), "group").select("group", "row", "x", _distance(n).alias("distance"))
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
@@ -140,6 +147,7 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     vectors = stored(statistics.where("not base_failed").select("row", F.array(*features).alias("x"), F.explode(levels).alias("of"))
                      .select("row", "x", "of.level", "of.group"), "vectors")
     usable = vectors.groupBy("group", "level").count().where((F.col("count") >= MIN_GROUP) | (F.col("level") == 2))
+    usable = F.broadcast(usable) if usable.count() <= MAX_BROADCAST_GROUPS else usable
     finest = (outlier_distances(vectors.drop("level"), len(features)).join(usable, "group")
               .groupBy("row").agg(F.min_by("distance", "level").alias("distance")))
     return statistics.join(finest, "row", "left").withColumn(
