@@ -20,7 +20,7 @@ import json
 import os
 import unicodedata
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import ahocorasick
@@ -37,7 +37,7 @@ _END = "Ā"
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 _SPACES = regex.compile(r"\p{White_Space}+")
 # str.split() also cuts at these four, which are not white space for the tokenizer.
-_SEPARATORS = regex.compile("[\x1c-\x1f]")
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 # Entries kept per cache and worker process; a few hundred bytes each.
 CACHE_ENTRIES = 400_000
@@ -54,6 +54,11 @@ def _byte_characters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def _latin(piece: str) -> str:
+    """The UTF-8 bytes of a piece, each as the character of that number."""
+    return piece if piece.isascii() else piece.encode("utf-8", "replace").decode("latin-1")
+
+
 class Memo(dict):
     """``memo[key]`` is ``make(key)``; the first ``limit`` results are kept."""
 
@@ -104,6 +109,7 @@ class Vocabulary:
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self._compatible: dict[tuple[int, int], bool] = {}
         self.pieces = Memo(self.encode_piece)
+        self.beginnings = Memo(lambda piece: self._encode(_latin(piece)))
 
         strings = {i: token for token, i in tokens.items()} | {i: token for token, i in self.special.items()}
         self.offsets = array("I", [0])
@@ -145,17 +151,31 @@ class Vocabulary:
             else:
                 return True
 
-    def encode_piece(self, piece: str) -> list[int]:
-        """Token ids of one normalised word (letters, one digit, or a run of symbols)."""
-        text = (piece if piece.isascii() else piece.encode("utf-8", "replace").decode("latin-1")) + _END
+    def encode_piece(self, piece: str) -> tuple[int, ...]:
+        """Token ids of one normalised word (letters, one digit, or a run of symbols).
+
+        A token sequence is right exactly when all its neighbours are
+        compatible.  So a long word may be put together from the ids of its
+        beginning and those of a known word it ends in, if the two fit.
+        """
+        middle = len(piece) // 2
+        if middle > 2:
+            for cut in (middle, middle + 1, middle - 1, middle + 2):
+                tail = self.pieces.get(piece[cut:])
+                if tail:
+                    head = self.beginnings[piece[:cut]]
+                    if self.compatible(head[-1], tail[0]):
+                        return head + tail
+        return self._encode(_latin(piece) + _END)
+
+    def _encode(self, text: str) -> tuple[int, ...]:
+        """Ids of a byte string by longest matches, shortened or taken back where neighbours do not fit."""
         size = len(text)
+        lengths, shorter, known = self.lengths, self.shorter, self._compatible
         longest = [-1] * size
         for end, (token, back) in self.matcher.iter(text):
             longest[end - back] = token  # ends rise, so the last one stored is the longest
         token = longest[0]
-        lengths, shorter, known = self.lengths, self.shorter, self._compatible
-        if lengths[token] == size:
-            return [token]
         ids: list[int] = []
         dead: set[int] = set()
         at, last = 0, -1
@@ -173,13 +193,19 @@ class Vocabulary:
                 if fits or fits is None and self.compatible(last, token):
                     ids.append(token)
                     if end == size:
-                        return ids
+                        return tuple(ids)
                     at, last, token = end, token, longest[end]
                     continue
             token = shorter[token]
 
-    def encode_chunk(self, chunk: str) -> list[int]:
+    def encode_chunk(self, chunk: str) -> Sequence[int]:
         """Token ids of a run of characters without white space, as it stands in the raw text."""
+        if chunk.isascii():  # most are a word with at most one sign after it
+            plain = chunk.lower()
+            if plain.isalpha():
+                return self.pieces[plain]
+            if plain[-1] in ".,!?;:" and plain[:-1].isalpha():
+                return self.pieces[plain[:-1]] + self.pieces[plain[-1]]
         ids: list[int] = []
         parts = self.special_pattern.split(chunk) if self.special_pattern and "<" in chunk else [chunk]
         for part in parts:
@@ -197,7 +223,7 @@ def chunks(text: str | None) -> list[str]:
     """The runs between white space; a null text has none."""
     if not text:
         return []
-    return [c for c in _SPACES.split(text) if c] if _SEPARATORS.search(text) else text.split()
+    return [c for c in _SPACES.split(text) if c] if any(s in text for s in _SEPARATORS) else text.split()
 
 
 @lru_cache(maxsize=1)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quizlake.llm.tables import read_corpus, stored
+from quizlake.llm.tables import ROW, read_corpus, stored, with_row, without_rows
 
 # Neighbouring runs merged into one per round.
 MERGED_RUNS = 8
@@ -67,11 +67,10 @@ def without_copies(docs: DataFrame) -> DataFrame:
 
     ``docs`` must give its rows in the same order each time, as a stored table does.
     """
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    members = digests(numbered, F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    members = digests(with_row(docs), F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(ROW).alias("row")))
     copies = (members.join(merge_runs(members).where("group_size > 1"), ["digest", "check"])
-              .where("member._row != first._row").select("member._row"))
-    return numbered.join(copies, "_row", "left_anti").select(*docs.columns)
+              .where("member.row != first.row").select(F.col("member.row").alias(ROW)))
+    return without_rows(docs, copies)
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from quizlake.llm.components import connected_components
 from quizlake.llm.shingles import mixed, shingle_hashes, text_slices
-from quizlake.llm.tables import read_corpus, stored
+from quizlake.llm.tables import ROW, read_corpus, stored, without_rows
 
 BANDS, BAND_REGISTERS = 48, 5
 REGISTERS = BANDS * BAND_REGISTERS
@@ -196,9 +196,7 @@ def without_near_copies(docs: DataFrame) -> DataFrame:
     found = stored(near_duplicate_rows(docs), "near")
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
     first = found.groupBy("component").agg(F.min(rank).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    copies = found.join(first, "component").where("row != first.row").select(F.col("row").alias("_row"))
-    return (docs.withColumn("_row", F.monotonically_increasing_id())
-            .join(copies, "_row", "left_anti").select(*docs.columns))
+    return without_rows(docs, found.join(first, "component").where("row != first.row").select(F.col("row").alias(ROW)))
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:

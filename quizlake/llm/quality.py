@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quizlake.llm.tables import WHITE_SPACE, read_corpus, stored
+from quizlake.llm.tables import ROW, WHITE_SPACE, read_corpus, stored, without_rows
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
@@ -162,6 +162,4 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_junk(docs: DataFrame) -> DataFrame:
     """The documents that pass, columns as given; ``docs`` must give its rows in the same order each time."""
-    rejected = quality_verdicts(docs).where("not kept").select(F.col("row").alias("_row"))
-    return (docs.withColumn("_row", F.monotonically_increasing_id())
-            .join(rejected, "_row", "left_anti").select(*docs.columns))
+    return without_rows(docs, quality_verdicts(docs).where("not kept").select(F.col("row").alias(ROW)))

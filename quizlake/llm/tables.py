@@ -29,6 +29,20 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Column that numbers the rows of a table while some are looked for; no input column should have this name.
+ROW = "__row_number__"
+
+
+def with_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with its rows numbered; the same numbers each time if the rows come in the same order."""
+    return docs.withColumn(ROW, F.monotonically_increasing_id())
+
+
+def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose numbers are in ``rejected``; columns and names stay as they are."""
+    return with_row(docs).join(rejected.select(ROW).distinct(), ROW, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
 def held_out(doc_id: Column | str = "doc_id") -> Column:
     """True for the quarter of documents that no model may learn from: crc32 of the id's digits mod 4 is 2."""
     column = F.col(doc_id) if isinstance(doc_id, str) else doc_id

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quizlake.llm.bpe import Memo
-from quizlake.llm.tables import held_out, read_corpus, stored
+from quizlake.llm.tables import ROW, held_out, read_corpus, stored, with_row, without_rows
 
 # Labelled documents per class that the lexicon is learned from, chosen by a hash of their id.
 SAMPLE_PER_CLASS = 6_000
@@ -276,6 +276,5 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     Rows are scored where they stand, so repeated or null ids do no harm.
     """
     weights = learned_weights(spark, folder)
-    keyed = docs.withColumn("_row", F.monotonically_increasing_id())
-    scores = toxicity_scores(keyed.select(F.col("_row").alias("doc_id"), "text"), weights)
-    return keyed.join(scores.where(F.col("score") >= THRESHOLD), keyed["_row"] == scores["doc_id"], "left_anti").drop("_row")
+    scores = toxicity_scores(with_row(docs).select(F.col(ROW).alias("doc_id"), "text"), weights)
+    return without_rows(docs, scores.where(F.col("score") >= THRESHOLD).select(F.col("doc_id").alias(ROW)))
