@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quizlake.llm.shingles import text_slices, word_hashes
-from quizlake.llm.tables import held_out, read_corpus
+from quizlake.llm.tables import held_out, read_corpus, stored
 
 # Words and word pairs the models tell apart; all other words are one word, other pairs are predicted by the word alone.
 VOCABULARY_WORDS = 50_000
-MODEL_PAIRS = 1_000_000
+MODEL_PAIRS = 500_000
 PAIR_WEIGHT = 0.6
 
 
@@ -63,11 +63,19 @@ def _count(docs: DataFrame, keys_of) -> DataFrame:
 
 
 def _top(counts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys in order with both counts, of the ``size`` most frequent ones."""
-    rows = counts.orderBy(F.desc("corpus"), "key").limit(size).toPandas()
-    keys = rows["key"].to_numpy(dtype=np.int64).view(np.uint64)
+    """Keys in order with both counts, of the most frequent ones: as many steps of frequency as ``size`` keys allow."""
+    step = F.floor(8 * F.log2("corpus"))  # a few hundred steps at most, however large the counts
+    kept, lowest = 0, None
+    for row in sorted(counts.groupBy(step.alias("step")).count().collect(), key=lambda r: -r["step"]):
+        kept += row["count"]
+        if kept > size:
+            break
+        lowest = row["step"]
+    rows = counts.where(step >= lowest if lowest is not None else F.lit(False)).select("key", "corpus", "target").toArrow()
+    keys, corpus, target = (column.to_numpy() for column in rows.columns)
+    keys = keys.astype(np.int64).view(np.uint64)
     order = np.argsort(keys)
-    return keys[order], rows["corpus"].to_numpy()[order], rows["target"].to_numpy()[order]
+    return keys[order], corpus[order].astype(np.int64), target[order].astype(np.int64)
 
 
 def _places(vocabulary: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -82,12 +90,9 @@ class PairModels:
     """Log probabilities of words and word pairs under the target and the background model."""
 
     def __init__(self, docs: DataFrame, vocabulary_words: int, model_pairs: int):
-        word_counts = _count(docs, lambda words, documents: (words, documents)).persist()
-        try:
-            totals = word_counts.agg(F.sum("corpus"), F.sum("target")).first()
-            self.vocabulary, *known = _top(word_counts, vocabulary_words)
-        finally:
-            word_counts.unpersist()
+        word_counts = stored(_count(docs, lambda words, documents: (words, documents)), "words")
+        totals = word_counts.agg(F.sum("corpus"), F.sum("target")).first()
+        self.vocabulary, *known = _top(word_counts, vocabulary_words)
         vocabulary = docs.sparkSession.sparkContext.broadcast(self.vocabulary)
 
         def pairs(words: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,7 +100,7 @@ class PairModels:
             inside = documents[1:] == documents[:-1]
             return (places[:-1] << np.uint64(32) | places[1:])[inside], documents[1:][inside]
 
-        self.pairs, *paired = _top(_count(docs, pairs), model_pairs)
+        self.pairs, *paired = _top(stored(_count(docs, pairs), "pairs"), model_pairs)
         self.word_loss, self.pair_chance = [], []
         first = (self.pairs >> np.uint64(32)).astype(np.int64)
         for total, words, both in zip(totals, known, paired):
