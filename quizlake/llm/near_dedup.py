@@ -37,7 +37,7 @@ ESTIMATE_MARGIN = 5 * (0.75 * 0.25 / REGISTERS) ** 0.5
 # Scale of the registers, rate of the exponential values and largest register.
 BASE, RATE, LARGEST = 1.001, 20.0, 65_534
 # Documents of one cluster that a task compares with each other at most.
-BLOCK_DOCUMENTS = 1_500
+BLOCK_DOCUMENTS = 800
 
 _FACTORS = np.random.default_rng(7_919).integers(0, 2**31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
