@@ -60,8 +60,7 @@ def half_up_div(num: str | Column, den: str | Column) -> Column:
     den = F.col(den) if isinstance(den, str) else den
     twice_den = den.cast("long") * 2
     magnitude = F.abs(num).cast("long") * 2 + den
-    # magnitude minus its remainder is an exact multiple of twice_den
-    rounded = ((magnitude - F.pmod(magnitude, twice_den)) / twice_den).cast("long")
+    rounded = F.call_function("div", magnitude, F.nullif(twice_den, F.lit(0).cast("long")))
     return F.when(den > 0, F.when(num < 0, -rounded).otherwise(rounded))
 
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quizlake.operators import activity, difficulty, grading, lectures, quality, quantiles, students, topics
 from quizlake.plans import reports
-from quizlake.sources.tables import Dataset, read_dataset, read_table
+from quizlake.sources.tables import Dataset, read_dataset, read_table, table_path
 
 
 def _graded(data: Dataset, *extra: str) -> DataFrame:
@@ -61,6 +62,48 @@ def student_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.student_report(read_dataset(spark, folder))
 
 
+def one_student_report(spark: SparkSession, folder: str, student_id: int | None = None) -> DataFrame:
+    """The report of one student; without an id, of the smallest one with a graded attempt."""
+    data = read_dataset(spark, folder)
+    if student_id is None:
+        student_id = _graded(data).agg(F.min("user_id")).first()[0]
+    return reports.student_report(data, student_id) if student_id is not None else reports.student_report(data).limit(0)
+
+
+def one_lecture_report(spark: SparkSession, folder: str, lecture_id: str | None = None) -> DataFrame:
+    """The report of one lecture; without an id, of the first in the lecture index.
+
+    An asked-for lecture that is unknown or has no questions gets a row with 0 questions.
+    """
+    data = read_dataset(spark, folder)
+    if lecture_id is None:
+        lecture_id = lecture_index(spark, folder).agg(F.min("lecture_id")).first()[0]
+    report = reports.lecture_report(data, lecture_id)
+    if lecture_id is None:
+        return report.limit(0)
+    asked = spark.range(1).select(F.lit(lecture_id).alias("lecture_id"))
+    empty = F.array().cast(report.schema["questions"].dataType)
+    return asked.join(report, "lecture_id", "left").select(
+        "lecture_id", F.coalesce("total_associated_questions", F.lit(0).cast("long")).alias("total_associated_questions"),
+        "overall_average_time", "overall_average_correctness", F.coalesce("questions", empty).alias("questions"))
+
+
+def question_stats_by_part_and_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Percent correct per exam part and month, to see whether parts drift differently."""
+    data = read_dataset(spark, folder)
+    return activity.part_accuracy_by_month(_graded(data), data.questions)
+
+
+def question_exposure_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per question and month: share of students meeting it for the first time, and their first-try accuracy."""
+    return activity.question_exposure_drift(_graded(read_dataset(spark, folder)))
+
+
+def student_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the students who began in a month, how many practised in each month after."""
+    return activity.student_retention(read_table(spark, folder, "interactions"))
+
+
 def student_report_display(spark: SparkSession, folder: str) -> DataFrame:
     """Student headline numbers rounded to two decimals as displayed."""
     graded = _graded(read_dataset(spark, folder))
@@ -136,7 +179,7 @@ KEYED_TABLES = ["interactions", "students", "questions", "lectures"]
 
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:
     """Row and column counts of each loaded table."""
-    return quality.table_shape({name: read_table(spark, folder, name) for name in LOADED_TABLES})
+    return quality.table_shape({name: spark.read.parquet(table_path(folder, name)) for name in LOADED_TABLES})
 
 
 def table_preview(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,26 +2,31 @@
 
 Per (student, question) results use grouped aggregates with ``min``/``max``
 of an ordered struct instead of windows, so they get map-side partial
-aggregation.  Order-dependent per-student sequences (rolling accuracy,
-sessions) work over range partitions of the global (student, time) order
-rather than one window per student, so no student's history has to fit one
-task.
+aggregation.  Order-dependent sequences (attempt numbers, rolling accuracy,
+sessions) are windows per student; one student's log is small beside the
+table, and a window spills to disk where it is not.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from quizlake.functions.expressions import is_correct, is_wrong, percent
 from quizlake.operators.broadcast import bounded_broadcast
-from quizlake.operators.sequence import global_positions, history_counts, ranks_by_value, with_previous
+from quizlake.operators.sequence import ranks_by_value
 
 MS_PER_DAY = 86_400_000
 SESSION_GAP_MS = 1_800_000
 ROLLING_ATTEMPTS = 20
 
 
+def _by_time() -> WindowSpec:
+    """A student's rows in time order, ties by id."""
+    return Window.partitionBy("user_id").orderBy("timestamp", "interaction_id")
+
+
 def utc_day(ms: str | Column = "timestamp") -> Column:
     """UTC calendar date of an epoch-millisecond time, independent of the session time zone."""
     ms = F.col(ms) if isinstance(ms, str) else ms
@@ -95,13 +100,12 @@ LEARNING_BANDS = [(1, "1"), (2, "2"), (3, "3"), (4, "4"), (5, "5"), (6, "6-10"),
 def learning_curve(graded: DataFrame) -> DataFrame:
     """Percent correct by how many graded attempts the student had made before, over all students.
 
-    A student's attempts are numbered 1, 2, ... by timestamp, then id; the
-    numbering is counted over range partitions, so a very active student is
-    spread over many tasks.  Attempt numbers are grouped into bands.
+    A student's attempts are numbered 1, 2, ... by timestamp, then id, and the
+    numbers are grouped into bands.
     """
     rows = graded.select("interaction_id", "user_id", "timestamp", "is_correct")
-    numbered = history_counts(rows, ["user_id"], ["timestamp", "interaction_id"], "is_correct", prefix="_prior")
-    attempt_no = F.col("_prior_n") + 1
+    numbered = rows.withColumn("_attempt_no", F.row_number().over(_by_time()))
+    attempt_no = F.col("_attempt_no")
     band_start = F.lit(LEARNING_BANDS[-1][0])
     band = F.lit(LEARNING_BANDS[-1][1])
     for (start, label), (next_start, _) in reversed(list(zip(LEARNING_BANDS, LEARNING_BANDS[1:]))):
@@ -129,26 +133,13 @@ def student_accuracy_rank(scores: DataFrame) -> DataFrame:
 
 
 def rolling_student_accuracy(graded: DataFrame, window_size: int = ROLLING_ATTEMPTS) -> DataFrame:
-    """At every graded attempt, the student's accuracy over it and up to ``window_size - 1`` attempts before it.
-
-    Attempts are placed in one global order (student, timestamp, id) over
-    range partitions, with a running count of correct answers.  A window of
-    w attempts ending at position g holds running(g) - running(g - w)
-    correct answers, where w is capped by the student's first position; the
-    value at g - w is fetched by an equi-join on position, which spreads
-    evenly whatever the students' sizes.
-    """
-    rows = graded.select("interaction_id", "user_id", "timestamp", "is_correct")
-    placed = global_positions(rows, ["user_id", "timestamp", "interaction_id"], "is_correct")
-    firsts = placed.groupBy("user_id").agg(F.min("_pos").alias("_first"))
-    sized = placed.join(firsts, "user_id").withColumn(
-        "window_attempts", F.least(F.lit(window_size).cast("long"), F.col("_pos") - F.col("_first") + 1))
-    earlier = placed.select(F.col("_pos").alias("_back"), F.col("_running").alias("_running_back"))
-    joined = sized.join(earlier, sized["_pos"] - sized["window_attempts"] == earlier["_back"], "left")
-    correct = F.col("_running") - F.coalesce(F.col("_running_back"), F.lit(0))
-    return joined.select("interaction_id", F.col("user_id").alias("student_id"), "timestamp",
-                         F.col("window_attempts").cast("int").alias("window_attempts"),
-                         percent(correct, F.col("window_attempts")).alias("rolling_correctness"))
+    """At every graded attempt, the student's accuracy over it and up to ``window_size - 1`` attempts before it."""
+    recent = _by_time().rowsBetween(-(window_size - 1), Window.currentRow)
+    rows = graded.select("interaction_id", "user_id", "timestamp", F.count(F.lit(1)).over(recent).alias("_attempts"),
+                         F.sum("is_correct").over(recent).alias("_correct"))
+    return rows.select("interaction_id", F.col("user_id").alias("student_id"), "timestamp",
+                       F.col("_attempts").cast("int").alias("window_attempts"),
+                       percent("_correct", "_attempts").alias("rolling_correctness"))
 
 
 def student_daily_activity(graded: DataFrame) -> DataFrame:
@@ -162,32 +153,14 @@ def student_daily_activity(graded: DataFrame) -> DataFrame:
 
 
 def student_sessions(interactions: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Study sessions: a new one starts at a student's first row and after more than ``gap_ms`` idle.
-
-    Rows are ordered by (student, timestamp, id) over range partitions.  A
-    running count of session starts over that global order gives every
-    session a unique number; sessions are then plain groups (partially
-    aggregated), and each student's sessions are renumbered from 1 by
-    subtracting the student's first number (a join that adaptive execution
-    splits when one student is hot).  No step gathers one student's rows.
-    """
-    rows = interactions.select("interaction_id", "user_id", "timestamp")
-    previous = with_previous(rows, "user_id", ["timestamp", "interaction_id"], ["timestamp"])
-    starts = previous.withColumn("_start", F.when(
-        F.col("timestamp") - F.col("prev_timestamp") <= gap_ms, 0).otherwise(1))
-    within = Window.partitionBy("_pid").orderBy("_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = starts.withColumn("_in_part", F.sum("_start").over(within))
-    part_starts = counted.groupBy("_pid").agg(F.sum("_start").alias("_n"))
-    offsets = F.broadcast(part_starts.select(
-        "_pid", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-                           F.lit(0)).alias("_offset")))
-    numbered = counted.join(offsets, "_pid").withColumn("_session", F.col("_offset") + F.col("_in_part"))
-    sessions = numbered.groupBy("user_id", "_session").agg(
+    """Study sessions: a new one starts at a student's first row and after more than ``gap_ms`` idle."""
+    previous = F.lag("timestamp").over(_by_time())
+    starts = interactions.select("interaction_id", "user_id", "timestamp",
+                                 F.when(F.col("timestamp") - previous <= gap_ms, 0).otherwise(1).alias("_start"))
+    so_far = _by_time().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = starts.withColumn("session_no", F.sum("_start").over(so_far).cast("int"))
+    return numbered.groupBy(F.col("user_id").alias("student_id"), "session_no").agg(
         F.min("timestamp").alias("start_ts"), F.max("timestamp").alias("end_ts"), F.count(F.lit(1)).alias("attempts"))
-    firsts = sessions.groupBy("user_id").agg(F.min("_session").alias("_first"))
-    return sessions.join(firsts, "user_id").select(
-        F.col("user_id").alias("student_id"), (F.col("_session") - F.col("_first") + 1).cast("int").alias("session_no"),
-        "start_ts", "end_ts", "attempts")
 
 
 def solving_session_stats(interactions: DataFrame, questions: DataFrame) -> DataFrame:
@@ -224,3 +197,53 @@ def accuracy_by_time_bucket(graded: DataFrame) -> DataFrame:
     buckets = graded.groupBy(time_bucket().alias("bucket")).agg(
         F.count(F.lit(1)).alias("attempts"), F.sum("is_correct").cast("long").alias("correct_attempts"))
     return buckets.withColumn("correctness", percent("correct_attempts", "attempts"))
+
+
+def utc_month(ms: str | Column = "timestamp") -> Column:
+    """UTC calendar month of an epoch-millisecond time as 'YYYY-MM'."""
+    return F.date_format(utc_day(ms), "yyyy-MM")
+
+
+def part_accuracy_by_month(graded: DataFrame, questions: DataFrame) -> DataFrame:
+    """Percent correct per exam part and UTC month; attempts are summed per question before parts are looked up."""
+    monthly = graded.groupBy("question_id", utc_month().alias("month")).agg(
+        F.count(F.lit(1)).alias("attempts"), F.sum("is_correct").alias("correct_attempts"))
+    parts = questions.select("question_id", "part")
+    return monthly.join(bounded_broadcast(parts, questions), "question_id").groupBy("part", "month").agg(
+        F.sum("attempts").alias("attempts"), F.sum("correct_attempts").cast("long").alias("correct_attempts")
+    ).withColumn("correctness", percent("correct_attempts", "attempts"))
+
+
+def question_exposure_drift(graded: DataFrame) -> DataFrame:
+    """Per question and UTC month: its students, those new to it, and how often their first try was right.
+
+    A first try is the student's graded attempt with the smallest timestamp,
+    ties by smallest id.  One row per student, question and month is kept, so
+    repeated attempts are reduced before students are compared.
+    """
+    attempt = F.struct("timestamp", "interaction_id", "is_correct")
+    monthly = graded.groupBy("question_id", "user_id", utc_month().alias("month")).agg(F.min(attempt).alias("first"))
+    start = Window.partitionBy("question_id", "user_id")
+    tried = monthly.withColumn("is_new", F.col("first") == F.min("first").over(start))
+    per_month = tried.groupBy("question_id", "month").agg(
+        F.count(F.lit(1)).alias("students"), F.count_if("is_new").alias("first_time_students"),
+        F.count_if(F.col("is_new") & (F.col("first.is_correct") == 1)).alias("first_try_correct"))
+    return per_month.select(
+        "question_id", "month", "students", "first_time_students",
+        (F.col("first_time_students") / F.col("students")).alias("first_time_share"), "first_try_correct",
+        F.try_divide(F.col("first_try_correct") * F.lit(100.0), F.col("first_time_students")).alias("first_try_correctness"))
+
+
+def student_retention(interactions: DataFrame) -> DataFrame:
+    """Per starting month and months since: how many of the students who began then had a row in that month."""
+    day = utc_day()
+    months = interactions.select("user_id", (F.year(day) * 12 + F.month(day) - 1).alias("month")).distinct()
+    began = months.withColumn("began", F.min("month").over(Window.partitionBy("user_id")))
+    active = began.groupBy("began", (F.col("month") - F.col("began")).cast("int").alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_students"))
+    # everyone is active in their first month, so its count is the cohort's size
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_students"))).over(Window.partitionBy("began"))
+    year, month = F.floor(F.col("began") / 12), F.col("began") % 12 + 1
+    return active.select(
+        F.format_string("%04d-%02d", year.cast("int"), month.cast("int")).alias("cohort_month"), "months_since",
+        size.alias("cohort_size"), "active_students", percent("active_students", size).alias("retention"))

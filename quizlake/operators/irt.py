@@ -88,6 +88,8 @@ def fit_rasch(graded: DataFrame, questions: DataFrame, work: str, max_iterations
         difficulties = difficulties.withColumn("b", F.col("b") + F.lit(shift))
         if max(a_step or 0.0, b_step or 0.0, abs(shift)) < tolerance:
             break
+    else:
+        raise RuntimeError(f"the difficulty fit has not converged after {max_iterations} iterations")
     return (difficulties.select("question_id", F.col("attempts").cast("long").alias("attempts"),
                                 F.col("b").alias("difficulty")),
             abilities.select(F.col("user_id").alias("student_id"), F.col("attempts").cast("long").alias("attempts"),

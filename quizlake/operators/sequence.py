@@ -83,75 +83,6 @@ def prefix_sums(df: DataFrame, order: list[str | Column], weight: str) -> DataFr
                          F.col("_grand_total").alias("total"))
 
 
-def with_previous(df: DataFrame, key: str, order: list[str | Column], columns: list[str]) -> DataFrame:
-    """Add ``prev_<c>`` for each column: its value on the row just before, within the same ``key``.
-
-    Rows are ordered by ``key`` then ``order`` across range partitions; within a
-    partition the previous row comes from a window keyed by the partition, and
-    the first row of a partition takes the last row of the nearest earlier
-    non-empty partition (a table with one row per partition).  One key holding
-    a third of all rows is spread over many partitions like any other.
-    """
-    numbered = _numbered(df, [key, *order], "previous")
-    within = Window.partitionBy("_pid").orderBy("_row")
-    carried = [key, *columns]
-    lagged = numbered.select("*", *[F.lag(c).over(within).alias(f"_lag_{c}") for c in carried])
-    last_rows = numbered.groupBy("_pid").agg(F.max_by(F.struct(*carried), "_row").alias("_last"))
-    carry_in = F.broadcast(last_rows.select(
-        "_pid", F.lag("_last").over(Window.orderBy("_pid")).alias("_carry")))
-    joined = lagged.join(carry_in, "_pid", "left")
-    first_in_part = F.col("_row") == 0
-
-    def previous(c: str) -> Column:
-        return F.when(first_in_part, F.col(f"_carry.{c}")).otherwise(F.col(f"_lag_{c}"))
-
-    same_key = previous(key) == F.col(key)
-    return joined.select(*df.columns, *[F.when(same_key, previous(c)).alias(f"prev_{c}") for c in columns],
-                         "_pid", "_row")
-
-
-def global_positions(df: DataFrame, order: list[str | Column], count_col: str) -> DataFrame:
-    """Add ``_pos`` (0-based position in ``order`` over all rows) and ``_running`` (inclusive running sum of ``count_col``)."""
-    numbered = _numbered(df, order, "positions")
-    within = Window.partitionBy("_pid").orderBy("_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = numbered.withColumn("_in_part", F.sum(count_col).over(within))
-    totals = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_rows"), F.sum(count_col).alias("_sum"))
-    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = F.broadcast(totals.select(
-        "_pid",
-        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_row_offset"),
-        F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_sum_offset")))
-    joined = running.join(offsets, "_pid")
-    return joined.select(*df.columns, (F.col("_row_offset") + F.col("_row")).cast("long").alias("_pos"),
-                         (F.col("_sum_offset") + F.col("_in_part")).cast("long").alias("_running"))
-
-
-def history_counts(df: DataFrame, keys: list[str], order: list[str], value: str, last: int | None = None,
-                   include_current: bool = False, prefix: str = "hist") -> DataFrame:
-    """Per row, how many earlier rows of the same ``keys`` there are and the sum of ``value`` over them.
-
-    Earlier means before in ``order``; ``last`` keeps only the nearest
-    ``last`` of them; ``include_current`` counts the row itself too.  Adds
-    ``<prefix>_n`` and ``<prefix>_sum``.  Rows are placed in one global order
-    over range partitions with a running sum; a group's span is its first
-    position (an aggregate joined back by key, which adaptive execution
-    splits when a key is hot) and the running sum at the span's start is
-    fetched by an equi-join on position.  No step gathers one key's rows.
-    """
-    placed = global_positions(df, [*keys, *order], value)
-    firsts = placed.groupBy(*keys).agg(F.min("_pos").alias("_first"))
-    end = F.col("_pos") if include_current else F.col("_pos") - 1
-    start = F.col("_first") if last is None else F.greatest(F.col("_first"), end - (last - 1))
-    spans = placed.join(firsts, keys).select(
-        "*", start.alias("_start"), (end - start + 1).alias(f"{prefix}_n"),
-        (F.col("_running") - (F.lit(0) if include_current else F.col(value))).alias("_running_end"))
-    lookup = placed.select(F.col("_pos").alias("_at"), F.col("_running").alias("_running_at"))
-    joined = spans.join(lookup, spans["_start"] - 1 == lookup["_at"], "left")
-    total = F.col("_running_end") - F.coalesce(F.col("_running_at"), F.lit(0))
-    return joined.select(*df.columns, F.col(f"{prefix}_n").cast("long").alias(f"{prefix}_n"),
-                         F.when(F.col(f"{prefix}_n") > 0, total).otherwise(F.lit(0)).cast("long").alias(f"{prefix}_sum"))
-
-
 def ranks_by_value(df: DataFrame, value: str) -> DataFrame:
     """Add, per row, how many rows have a higher and a lower ``value``, and the row total.
 

@@ -8,10 +8,10 @@ training and held-out groups by a hash of their id, so no student is in
 both.  A logistic regression (Spark ML) is fitted on the training students
 and scores every attempt of the held-out students.
 
-History features are counted over range partitions of the global (student,
-time) order rather than with windows per student, so a student with a huge
-history is spread over many tasks; the question's accuracy is a
-catalog-sized aggregate joined by broadcast.
+History features are windows over each student's attempts in time order.  For
+topics, an attempt counts once under every tag of its question, and its
+history is the sum over those tags.  The question's accuracy is a catalog-sized
+aggregate joined by broadcast.
 """
 
 from __future__ import annotations
@@ -20,12 +20,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quizlake.functions.tags import distinct_topic_tags
 from quizlake.operators.broadcast import bounded_broadcast
-from quizlake.operators.sequence import history_counts
 
 HOLDOUT_BUCKETS = 5  # one student in five is held out
 RECENT_ATTEMPTS = 10
@@ -42,20 +41,25 @@ def _smoothed(correct, attempts, prior: float = 0.5, weight: float = 1.0):
     return (correct + F.lit(prior * weight)) / (attempts + F.lit(weight))
 
 
+def _history(name: str, *keys: str, last: int | None = None) -> list[Column]:
+    """``<name>_n`` and ``<name>_sum``: earlier attempts of the student (and keys) and how many were correct."""
+    earlier = Window.partitionBy("user_id", *keys).orderBy("timestamp", "interaction_id").rowsBetween(
+        Window.unboundedPreceding if last is None else -last, -1)
+    return [F.count(F.lit(1)).over(earlier).alias(f"{name}_n"),
+            F.coalesce(F.sum("is_correct").over(earlier), F.lit(0)).alias(f"{name}_sum")]
+
+
 def attempt_features(graded: DataFrame, questions: DataFrame) -> DataFrame:
     """One row per graded attempt with history features, the label and the held-out flag."""
-    order = ["timestamp", "interaction_id"]
     held_out = is_held_out()
     train_accuracy = (graded.where(~held_out).groupBy("question_id")
                       .agg(_smoothed(F.sum("is_correct"), F.count(F.lit(1)), weight=5.0).alias("question_accuracy")))
-    topics = questions.select("question_id", F.element_at(distinct_topic_tags("tags"), 1).alias("topic"))
-    base = graded.join(bounded_broadcast(topics, questions), "question_id", "left").select(
-        "interaction_id", "user_id", "question_id", "timestamp", "is_correct",
-        F.coalesce(F.col("topic"), F.lit("")).alias("topic"))
-    rows = history_counts(base, ["user_id"], order, "is_correct", prefix="_all")
-    rows = history_counts(rows, ["user_id"], order, "is_correct", last=RECENT_ATTEMPTS, prefix="_recent")
-    rows = history_counts(rows, ["user_id", "question_id"], order, "is_correct", prefix="_question")
-    rows = history_counts(rows, ["user_id", "topic"], order, "is_correct", prefix="_topic")
+    base = graded.select("interaction_id", "user_id", "question_id", "timestamp", "is_correct")
+    rows = base.select("*", *_history("_all"), *_history("_recent", last=RECENT_ATTEMPTS), *_history("_question", "question_id"))
+    topics = questions.select("question_id", F.explode(distinct_topic_tags("tags")).alias("topic"))
+    by_topic = (base.join(bounded_broadcast(topics, questions), "question_id").select("interaction_id", *_history("_topic", "topic"))
+                .groupBy("interaction_id").agg(F.sum("_topic_n").alias("_topic_n"), F.sum("_topic_sum").alias("_topic_sum")))
+    rows = rows.join(by_topic, "interaction_id", "left").fillna(0, ["_topic_n", "_topic_sum"])
     rows = rows.join(bounded_broadcast(train_accuracy, questions), "question_id", "left")
     return rows.select(
         "interaction_id", "user_id", "question_id", held_out.alias("held_out"),

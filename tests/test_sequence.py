@@ -83,21 +83,3 @@ def test_rolling_accuracy_matches_pandas(spark, hot_log):
     p = p.sort_values("interaction_id").reset_index(drop=True)
     assert got["window_attempts"].tolist() == p["n"].astype(int).tolist()
     assert np.allclose(got["rolling_correctness"].to_numpy(), (100.0 * p["k"] / p["n"]).to_numpy())
-
-
-def test_history_counts_match_pandas(hot_log):
-    df, pdf = hot_log
-    from pyspark.sql import functions as F
-    rows = df.withColumn("v", (F.col("interaction_id") % 5 < 2).cast("int")).withColumn("g", F.col("timestamp") % 3)
-    got = sequence.history_counts(rows, ["user_id", "g"], ["timestamp", "interaction_id"], "v", last=4, prefix="h")
-    got = got.toPandas().sort_values("interaction_id").reset_index(drop=True)
-    p = pdf.copy()
-    p["v"] = (p["interaction_id"] % 5 < 2).astype(int)
-    p["g"] = p["timestamp"] % 3
-    p = p.sort_values(["user_id", "g", "timestamp", "interaction_id"])
-    shifted = p.groupby(["user_id", "g"])["v"].shift()
-    p["n"] = shifted.groupby([p["user_id"], p["g"]]).transform(lambda s: s.rolling(4, min_periods=1).count()).fillna(0)
-    p["k"] = shifted.groupby([p["user_id"], p["g"]]).transform(lambda s: s.rolling(4, min_periods=1).sum()).fillna(0)
-    p = p.sort_values("interaction_id").reset_index(drop=True)
-    assert got["h_n"].tolist() == p["n"].astype(int).tolist()
-    assert got["h_sum"].tolist() == p["k"].astype(int).tolist()
