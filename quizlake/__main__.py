@@ -2,9 +2,12 @@
 
     python -m quizlake list
     python -m quizlake run JOB FOLDER [--out PATH] [--show N] [--master URL]
+                            [--student-id ID] [--lecture-id ID] [--store PATH]
 
 ``run`` computes the job over the tables in FOLDER and writes the result to
-PATH as Parquet (replacing it), or prints the first N rows.
+PATH as Parquet (replacing it), or prints the first N rows.  The ids select the
+report of one_student_report and one_lecture_report; a store keeps what loads,
+merges and streams have done, so that the next run goes on from there.
 """
 
 from __future__ import annotations
@@ -38,6 +41,9 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--out")
     run.add_argument("--show", type=int, default=20)
     run.add_argument("--master", default=None)
+    run.add_argument("--student-id", type=int)
+    run.add_argument("--lecture-id")
+    run.add_argument("--store")
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.command == "list":
@@ -47,7 +53,8 @@ def main(argv: list[str] | None = None) -> None:
     from quizlake.session import build_session
 
     spark = build_session(args.master or "local[*]")
-    result = jobs[args.job](spark, args.folder)
+    given = {name: getattr(args, name) for name in ("student_id", "lecture_id", "store") if getattr(args, name) is not None}
+    result = jobs[args.job](spark, args.folder, **given)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

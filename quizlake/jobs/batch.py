@@ -104,6 +104,11 @@ def student_retention(spark: SparkSession, folder: str) -> DataFrame:
     return activity.student_retention(read_table(spark, folder, "interactions"))
 
 
+def answer_speed_screen(spark: SparkSession, folder: str) -> DataFrame:
+    """Students whose right answers come early among everyone's, a sign of leaked answers."""
+    return activity.answer_speed_screen(_graded(read_dataset(spark, folder)))
+
+
 def student_report_display(spark: SparkSession, folder: str) -> DataFrame:
     """Student headline numbers rounded to two decimals as displayed."""
     graded = _graded(read_dataset(spark, folder))

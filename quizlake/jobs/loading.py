@@ -15,6 +15,7 @@ from quizlake.plans import ingest, load
 from quizlake.session import new_work_folder
 from quizlake.sources import logs
 from quizlake.sources.combined_log import read_combined_log, write_combined_log
+from quizlake.sources.storage import stored_or_none
 from quizlake.sources.tables import read_dataset, read_table
 
 
@@ -55,26 +56,37 @@ def ingest_student_logs(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.ingest_student_logs(*_delivery(spark, folder), new_work_folder(spark, "ingest"))
 
 
-def resume_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the delivered files the earlier run's manifest lacks, continuing the ids."""
+def resume_ingest(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Load the delivered files that earlier runs have not loaded, continuing the ids.
+
+    ``store`` keeps what is loaded for later runs; without it a fresh folder is used.
+    """
     log_files, log_lines = _delivery(spark, folder)
     return ingest.resume_ingest(log_files, log_lines, read_table(spark, folder, "loaded_files"),
-                                read_table(spark, folder, "interactions"), new_work_folder(spark, "resume"))
+                                read_table(spark, folder, "interactions"), store or new_work_folder(spark, "resume"))
+
 
+def merge_new_attempts(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Upsert delivered attempts the attempt table lacks; returns the appended rows.
 
-def merge_new_attempts(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert delivered attempts the attempt table lacks; returns the appended rows."""
+    Rows an earlier run appended to ``store`` count as present.
+    """
     log_files, log_lines = _delivery(spark, folder)
-    rows = ingest.merge_new_attempts(log_files, log_lines, read_table(spark, folder, "interactions"))
-    return ingest.append_attempts(rows, new_work_folder(spark, "merge"))
+    store = store or new_work_folder(spark, "merge")
+    interactions = read_table(spark, folder, "interactions")
+    appended = stored_or_none(spark, os.path.join(store, "interactions"), interactions.schema)
+    if appended is not None:
+        interactions = interactions.unionByName(appended.select(*interactions.columns))
+    return ingest.append_attempts(ingest.merge_new_attempts(log_files, log_lines, interactions, store), store)
 
 
-def refresh_question_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Question statistics updated with newly delivered attempts."""
+def refresh_question_stats(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Question statistics updated with newly delivered attempts; ``store`` keeps the sums for later runs."""
     data = read_dataset(spark, folder)
     log_files, log_lines = _delivery(spark, folder)
-    new_rows = ingest.merge_new_attempts(log_files, log_lines, data.interactions)
-    return ingest.refresh_question_stats(data.interactions, data.questions, new_rows, new_work_folder(spark, "refresh"))
+    store = store or new_work_folder(spark, "refresh")
+    new_rows = ingest.merge_new_attempts(log_files, log_lines, data.interactions, store)
+    return ingest.refresh_question_stats(data.interactions, data.questions, new_rows, store)
 
 
 def merge_student_registry(spark: SparkSession, folder: str) -> DataFrame:

@@ -247,3 +247,19 @@ def student_retention(interactions: DataFrame) -> DataFrame:
     return active.select(
         F.format_string("%04d-%02d", year.cast("int"), month.cast("int")).alias("cohort_month"), "months_since",
         size.alias("cohort_size"), "active_students", percent("active_students", size).alias("retention"))
+
+
+def answer_speed_screen(graded: DataFrame) -> DataFrame:
+    """Per student: how early their right answers come among everyone's right answers to the same questions.
+
+    An answer's position is the share of right answers to its question that
+    took at most as long.  Answers are counted per question and time first, so
+    positions are summed over distinct times, not over answers.
+    """
+    timed = graded.where((F.col("is_correct") == 1) & F.col("elapsed_time").isNotNull())
+    times = timed.groupBy("question_id", "elapsed_time").agg(F.count(F.lit(1)).alias("_n"))
+    by_question = Window.partitionBy("question_id")
+    so_far = by_question.orderBy("elapsed_time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    positions = times.select("question_id", "elapsed_time", (F.sum("_n").over(so_far) / F.sum("_n").over(by_question)).alias("_position"))
+    return timed.join(positions, ["question_id", "elapsed_time"]).groupBy(F.col("user_id").alias("student_id")).agg(
+        F.count(F.lit(1)).alias("correct_timed_attempts"), F.avg("_position").alias("mean_speed_position"))

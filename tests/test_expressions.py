@@ -10,7 +10,7 @@ from quizlake.functions.expressions import half_up_div, percent, ratio_or_zero,
 from quizlake.functions.tags import distinct_topic_tags, tag_array
 
 PAIRS = [(0, 1), (1, 2), (3, 2), (5, 2), (-1, 2), (-3, 2), (-5, 4), (7, 3), (-7, 3), (2, 4), (1, 3), (10**12 + 1, 2),
-         (5, 0), (None, 3), (4, None)]
+         (5, 0), (None, 3), (4, None), (9 * 10**16 + 7, 14), (2**60 + 1, 2), (9 * 10**16 + 1, 10**7 - 1)]
 
 
 def test_half_up_div_matches_decimal(spark):

@@ -8,9 +8,13 @@ import tempfile
 import pytest
 
 from quizlake.plans import ingest
+from quizlake.schemas import QUESTIONS
 from quizlake.sources import logs
 from quizlake.sources.combined_log import read_combined_log
+from quizlake.sources.storage import read_stored_table, write_table
 
+ATTEMPTS = ("interaction_id long, user_id long, timestamp long, solving_id int, question_id string, "
+            "user_answer string, elapsed_time int")
 HEADER = "timestamp,solving_id,question_id,user_answer,elapsed_time"
 
 # Made-up delivery: every file exercises one rule of the parser.
@@ -89,11 +93,56 @@ def test_resume_skips_listed_files_and_continues_ids(spark, delivery):
     store = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     first = ingest.resume_ingest(log_files, log_lines, loaded, existing, store).orderBy("interaction_id").collect()
     assert [(r.interaction_id, r.file_name) for r in first] == [(42, "u007.csv"), (43, "u9.csv"), (44, "u10.csv")]
-    again = ingest.resume_ingest(log_files, log_lines, loaded, existing, store).orderBy("interaction_id").collect()
-    assert [tuple(r) for r in again] == [tuple(r) for r in first]
+    assert ingest.resume_ingest(log_files, log_lines, loaded, existing, store).count() == 0
     assert spark.read.parquet(os.path.join(store, "interactions")).count() == 3
 
 
+def test_resume_after_a_stop_and_a_new_file_loads_nothing_twice(spark, delivery, monkeypatch):
+    log_files, log_lines = delivery
+    loaded = spark.createDataFrame([("u1.csv",)], "file_name string")
+    existing = spark.createDataFrame([], ATTEMPTS)
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def stop(_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(ingest.logs, "ingest_manifest", stop)  # rows are written, the manifest is not
+        with pytest.raises(KeyboardInterrupt):
+            ingest.resume_ingest(log_files.where("file_name != 'u10.csv'"), log_lines, loaded, existing, store)
+    assert ingest.resume_ingest(log_files, log_lines, loaded, existing, store).count() == 3
+    rows = spark.read.parquet(os.path.join(store, "interactions")).collect()
+    assert sorted(r.file_name for r in rows) == ["u007.csv", "u10.csv", "u9.csv"]
+    assert sorted(r.interaction_id for r in rows) == [1, 2, 3]
+
+
+def test_refreshes_add_up_and_repeating_one_changes_nothing(spark):
+    questions = spark.createDataFrame([("q1", "b", None, "a", 1, "7", 0)], QUESTIONS)
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    base = spark.createDataFrame([(1, 1, 1, 1, "q1", "a", 1000)], ATTEMPTS)
+    for interaction_id, expected in ((2, 2), (3, 3), (3, 3)):
+        new = spark.createDataFrame([(interaction_id, 1, 1, 1, "q1", "b", 3000, "u1.csv", interaction_id)],
+                                    ATTEMPTS + ", file_name string, line_no int")
+        row = ingest.refresh_question_stats(base, questions, new, store).first()
+        assert (row.attempts, row.correct_attempts) == (expected, 1)
+
+
+def test_wide_values_stay_out_of_the_stored_table(spark):
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.createDataFrame([(1, 1, 1, 1, "q1", "a", 1), (2, 1, 1, 1, "q1", "abc", 1), (3, 1, 1, 1, "q" * 300, None, 1)], ATTEMPTS)
+    write_table(rows, target, "interactions")
+    assert [r.interaction_id for r in read_stored_table(spark, target, "interactions").collect()] == [1]
+    assert spark.read.parquet(os.path.join(target, "interactions_too_wide")).count() == 2
+
+
+def test_merge_quarantines_broken_lines(spark, delivery):
+    log_files, log_lines = delivery
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ingest.merge_new_attempts(log_files, log_lines, spark.createDataFrame([], ATTEMPTS), store).count()
+    expected = logs.rejected_log_lines(logs.parse_log_lines(log_files, log_lines)).count()
+    assert spark.read.parquet(os.path.join(store, "rejected_lines")).count() == expected > 0
+
+
 def test_merge_inserts_only_new_keys(spark, delivery):
     log_files, log_lines = delivery
     existing = spark.createDataFrame([(5, 1, 1500000001000, 1, "q1", "a", 10000)],

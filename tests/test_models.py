@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from quizlake.jobs import models
-from quizlake.operators import effectiveness, grading, irt
+from quizlake.operators import effectiveness, grading, irt, tracing
 from quizlake.schemas import INTERACTIONS, LECTURES, QUESTIONS
 from quizlake.sources.tables import read_dataset
 
@@ -87,3 +87,21 @@ def test_lecture_effectiveness_compares_before_and_after_deployment(spark):
     assert r.correctness_before == pytest.approx(50.0)
     assert r.correctness_after == pytest.approx(200 / 3)
     assert r.improvement == pytest.approx(200 / 3 - 50)
+
+
+def test_a_stopped_difficulty_fit_is_an_error(spark, smallest):
+    data = read_dataset(spark, smallest)
+    graded = grading.graded_attempts(data.interactions, data.questions)
+    with pytest.raises(RuntimeError, match="converged"):
+        irt.fit_rasch(graded, data.questions, tempfile.mkdtemp(prefix="run-", dir="/tmp"), max_iterations=1)
+
+
+def test_topic_history_counts_every_tag(spark):
+    questions = spark.createDataFrame([("q1", "b", None, "a", 1, "7;8", 0), ("q2", "b", None, "a", 1, "8", 0),
+                                       ("q3", "b", None, "a", 1, "", 0)], QUESTIONS)
+    attempts = spark.createDataFrame([(1, 1, 1, 1, "q2", "a", 1), (2, 1, 2, 1, "q1", "a", 1), (3, 1, 3, 1, "q3", "a", 1),
+                                      (4, 1, 4, 1, "q1", "b", 1)], INTERACTIONS)
+    rows = tracing.attempt_features(grading.graded_attempts(attempts, questions), questions).collect()
+    found = {r.interaction_id: r.topic_prior_accuracy for r in rows}
+    # attempt 4 was preceded by one right answer on topic 7 and two on topic 8
+    assert found == {1: 0.5, 2: pytest.approx(1.5 / 2), 3: 0.5, 4: pytest.approx(3.5 / 4)}
