@@ -33,9 +33,9 @@ MIN_SUPPORT = 0.025
 # Candidate entries considered at most; far above what that share allows to be distinct.
 MAX_ENTRIES = 5_000
 # Log likelihood ratio below which an entry says too little to count.
-MIN_EVIDENCE = 1.7
+MIN_EVIDENCE = 1.4
 # Odds that a document is toxic before anything is found in it.
-PRIOR_ODDS = 1 / 500
+PRIOR_ODDS = 1 / 300
 QUOTED_FACTOR, ISOLATED_FACTOR = 0.25, 0.95
 THRESHOLD = 0.3
 
