@@ -7,12 +7,19 @@ two sets about as often as the sets overlap.  Bands of registers give buckets:
 with 48 bands of 5, two documents of similarity 0.75 miss each other with a
 chance of two in a million.
 
-Pairs are never listed.  Equal sets are first reduced to one document.  Every
-bucket links its members to one of them only, and the components of these links
-are clusters that hold every possible pair.  A task then takes whole clusters
-(of a very large one, two blocks), estimates all similarities at once from the
-registers by maximum likelihood, and compares full sets wherever the estimate
-allows a link between documents that are not yet connected.
+Pairs are never listed.  Equal sets are first reduced to one document.  Then
+documents are compared twice, each time in groups of bounded size:
+
+1. Every document meets the first document of the bucket it shares most often,
+   and others that meet the same one.  This connects large groups of copies at
+   a cost in proportion to their size.
+2. Buckets whose members are now all connected are done.  The others form
+   clusters that hold every pair still possible.  Within a cluster the largest
+   connected group is only compared with the rest, not with itself.
+
+A comparison estimates all similarities of a group from the registers by
+maximum likelihood, and compares full sets wherever the estimate allows a link
+between documents that are not yet connected.
 """
 
 from __future__ import annotations
@@ -26,7 +33,7 @@ from pyspark.sql import functions as F
 
 from quizlake.llm.components import connected_components
 from quizlake.llm.shingles import mixed, shingle_hashes, text_slices
-from quizlake.llm.tables import ROW, read_corpus, stored, without_rows
+from quizlake.llm.tables import ROW, read_corpus, stored, with_row, without_rows
 
 BANDS, BAND_REGISTERS = 48, 5
 REGISTERS = BANDS * BAND_REGISTERS
@@ -97,17 +104,23 @@ def _sketch_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 "bands": [b if len(s) else b[:0] for b, s in zip(bands, sets)]})
 
 
-def _linked(first: list[int], second: list[int], sets: list[np.ndarray], registers: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Links that connect all similar documents between (or, given twice, within) two lists, without closing circles."""
-    root = {i: i for i in (*first, *second)}
-    members = {i: [i] for i in root}
+def _linked(first: list[int], second: list[int], sets: list[np.ndarray], registers: np.ndarray,
+            labels: list[int]) -> Iterator[tuple[int, int]]:
+    """Links that connect all similar documents between (or, given twice, within) two lists, without closing circles.
+
+    Documents of equal label count as connected from the start.
+    """
+    root = dict(zip(range(len(labels)), labels))
+    members: dict[int, list[int]] = {}
+    for i in dict.fromkeys((*first, *second)):
+        members.setdefault(root[i], []).append(i)
     sizes = np.array([len(s) for s in sets])
     second_array = np.array(second)
-    groups = np.array(second)  # root of each of the second documents
+    groups = np.array([root[i] for i in second])  # root of each of the second documents
     place = {i: at for at, i in enumerate(second)}
     for i in first:
         ratio = np.minimum(sizes[second_array], sizes[i]) * 100 >= np.maximum(sizes[second_array], sizes[i]) * SIMILARITY_PERCENT
-        open_ = np.flatnonzero(ratio & (groups != root[i]) & (second_array != i))
+        open_ = np.flatnonzero(ratio & (groups != root[i]))
         if not len(open_):
             continue
         estimate = estimated_similarity(registers[i], sizes[i], registers[second_array[open_]], sizes[second_array[open_]])
@@ -128,24 +141,76 @@ def _linked(first: list[int], second: list[int], sets: list[np.ndarray], registe
 
 
 def _verify(rows: pd.DataFrame) -> pd.DataFrame:
-    """Verified links within each cluster of the rows, or between its two blocks."""
+    """Labels linked by verified pairs within each cluster of the rows, or between its two blocks."""
     rows = rows.sort_values(["cluster", "first_block", "second_block", "row"], ignore_index=True)
     found: list[tuple[int, int]] = []
-    ids = rows["row"].tolist()
     for (_, a, b), part in rows.groupby(["cluster", "first_block", "second_block"], sort=False):
         texts = part["text"].tolist()
         sets = [s for rows in text_slices(texts) for s in shingle_hashes(texts[rows])]
         registers = sketches(sets)
-        begin, blocks = part.index[0], part["block"].tolist()
+        labels, blocks = part["label"].tolist(), part["block"].tolist()
         first = [i for i, block in enumerate(blocks) if block == a]
         second = [i for i, block in enumerate(blocks) if block == b]
-        found += [(ids[begin + i], ids[begin + j]) for i, j in _linked(first, second, sets, registers)]
+        found += [(labels[i], labels[j]) for i, j in _linked(first, second, sets, registers, labels)]
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
+def _compared(numbered: DataFrame, groups: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of all labels that comparing the groups connects.
+
+    Each row of ``groups`` sends the text of ``row`` to the comparison of
+    ``first_block`` with ``second_block`` of its ``cluster``.
+    """
+    groups = stored(groups, "groups")
+    tasks = max(1, -(-groups.count() // BLOCK_DOCUMENTS))
+    with_text = numbered.select("row", "text").join(groups, "row").withColumn(
+        "task", F.pmod(F.xxhash64("cluster", "first_block", "second_block"), F.lit(tasks)))
+    return connected_components(with_text.groupBy("task").applyInPandas(_verify, "a long, b long"))
+
+
+def _around_first_documents(hits: DataFrame) -> DataFrame:
+    """Groups of documents that share most of their buckets with the same first document, together with it."""
+    shared = hits.where("a < b").groupBy("a", "b").count()
+    stars = stored(shared.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")), "stars")
+    large = stars.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS).alias("blocks")).where("blocks > 1")
+    leaves = stars.join(large, "a", "left").select(
+        F.col("a").alias("cluster"), F.col("b").alias("row"),
+        F.pmod(F.xxhash64("b"), F.coalesce("blocks", F.lit(1).cast("long"))).alias("block"))
+    centres = leaves.select("cluster", F.col("cluster").alias("row"), "block").distinct()
+    return leaves.union(centres).select("*", F.col("row").alias("label"), F.col("block").alias("first_block"),
+                                        F.col("block").alias("second_block"))
+
+
+def _still_open(hits: DataFrame, connected: DataFrame) -> DataFrame:
+    """Groups that hold every pair of documents which share a bucket but are not connected."""
+    labels = connected.select(F.col("node").alias("b"), F.col("component").alias("label"))
+    members = stored(hits.select("bucket", "b").join(labels, "b", "left")
+                     .select("bucket", "b", F.coalesce("label", "b").alias("label")), "members")
+    unfinished = members.groupBy("bucket").agg(
+        F.min("b").alias("a"), F.min("label").alias("lowest"), F.max("label").alias("highest")).where("lowest < highest")
+    clusters = connected_components(members.join(unfinished, "bucket").where("a < b").select("a", "b").distinct())
+    placed = stored(clusters.withColumnsRenamed({"node": "b", "component": "cluster"}).join(labels, "b", "left")
+                    .select("cluster", F.col("b").alias("row"), F.coalesce("label", "b").alias("label")), "clusters")
+
+    # one with more documents than a block is compared block by block, its largest connected group in blocks of its own
+    large = placed.groupBy("cluster", "label").count().groupBy("cluster").agg(
+        F.max_by("label", F.struct("count", "label")).alias("largest"), F.max("count").alias("n_largest"),
+        F.sum("count").alias("n")).where(F.col("n") > BLOCK_DOCUMENTS).select(
+        "cluster", "largest", F.ceil(F.col("n_largest") / BLOCK_DOCUMENTS).alias("own"),
+        F.ceil((F.col("n") - F.col("n_largest")) / BLOCK_DOCUMENTS).alias("others"))
+    in_largest = F.coalesce(F.col("label") == F.col("largest"), F.lit(False))
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    blocks = placed.join(large, "cluster", "left").withColumns({"own": F.coalesce("own", none), "others": F.coalesce("others", one)})
+    blocks = blocks.withColumn("block", F.when(in_largest, F.col("others") + F.pmod(F.xxhash64("row"), "own"))
+                               .otherwise(F.pmod(F.xxhash64("row"), "others")))
+    partners = F.col("others") + F.when(in_largest, none).otherwise(F.col("own"))
+    return blocks.select("cluster", "row", "label", "block", F.explode(F.sequence(none, partners - 1)).alias("other")).select(
+        "cluster", "row", "block", "label", F.least("block", "other").alias("first_block"), F.greatest("block", "other").alias("second_block"))
+
+
 def near_duplicate_rows(docs: DataFrame) -> DataFrame:
     """``row``, ``doc_id``, ``n_shingles`` and ``component`` (a row number shared by all connected rows)."""
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    numbered = with_row(docs).select(F.col(ROW).alias("row"), "doc_id", "text")
     sketched = stored(numbered.mapInPandas(
         _sketch_rows, "row long, doc_id long, n_shingles long, sum_hash long, xor_hash long, bands array<long>"), "sketches")
 
@@ -155,24 +220,13 @@ def near_duplicate_rows(docs: DataFrame) -> DataFrame:
     distinct_sets = stored(first_rows, "sets")
     banded = distinct_sets.select(F.col("first_row").alias("b"), F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.min("b").alias("a"), F.max("b").alias("last")).where("a < last")
-    clusters = connected_components(banded.join(shared.select("bucket", "a"), "bucket").where("a < b").select("a", "b").distinct())
-
-    # whole clusters are dealt out by their number; one with more documents than a block is compared block by block
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS).alias("blocks"))
-    placed = clusters.join(sizes, "component").select(
-        F.col("component").alias("cluster"), F.col("node").alias("row"), "blocks",
-        F.pmod(F.xxhash64("node"), "blocks").alias("block"))
-    paired = placed.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")).select(
-        "cluster", "row", "block", F.least("block", "other").alias("first_block"), F.greatest("block", "other").alias("second_block"))
-    paired = stored(paired, "clusters")
-    tasks = max(1, -(-paired.count() // BLOCK_DOCUMENTS))
-    with_text = numbered.select("row", "text").join(paired, "row").withColumn(
-        "task", F.pmod(F.xxhash64("cluster", "first_block", "second_block"), F.lit(tasks)))
-    components = connected_components(with_text.groupBy("task").applyInPandas(_verify, "a long, b long"))
+    hits = stored(banded.join(shared.select("bucket", "a"), "bucket"), "buckets")
 
-    set_rows = distinct_sets.select(*same_set, "first_row").join(
-        components.withColumnRenamed("node", "first_row"), "first_row", "left").select(
-        *same_set, F.coalesce("component", "first_row").alias("component"))
+    connected = _compared(numbered, _around_first_documents(hits))
+    further = _compared(numbered, _still_open(hits, connected))
+    set_rows = (distinct_sets.select(*same_set, F.col("first_row").alias("node")).join(connected, "node", "left")
+                .select(*same_set, F.coalesce("component", "node").alias("node")).join(further, "node", "left")
+                .select(*same_set, F.coalesce("component", "node").alias("component")))
     return sketched.drop("bands").join(set_rows, same_set, "left").select(
         "row", "doc_id", "n_shingles", F.coalesce("component", "row").alias("component"))
 
@@ -186,9 +240,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows in the same order each time, as a stored table does.
     """
     found = stored(near_duplicate_rows(docs), "near")
-    smallest = found.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return found.join(smallest, "component").select(
-        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+    groups = found.groupBy("component").agg(F.min("doc_id").alias("smallest"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    smallest = F.when(F.col("n").isNull(), F.col("doc_id")).otherwise(F.col("smallest"))
+    return found.join(groups, "component", "left").select(
+        "doc_id", "n_shingles", smallest.alias("component_id"), F.col("doc_id").eqNullSafe(smallest).alias("kept"))
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quizlake.llm.tables import ROW, WHITE_SPACE, read_corpus, stored, without_rows
+from quizlake.llm.tables import ROW, WHITE_SPACE, read_corpus, stored, with_row, without_rows
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
@@ -39,7 +39,7 @@ def _features() -> list[Column]:
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """Word statistics of every whole text, beside its ``doc_id``, ``lang`` and ``source``.
+    """Word statistics of every whole text, beside its ``row`` number, ``doc_id``, ``lang`` and ``source``.
 
     ``n_repeat_words`` counts the words inside three-word windows that occur
     more than once in the text, the first occurrence included.  A null text has
@@ -47,7 +47,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
-    plain = docs.select("doc_id", "lang", "source", text.alias("text"), words.alias("words"))
+    plain = with_row(docs).select(F.col(ROW).alias("row"), "doc_id", "lang", "source", text.alias("text"), words.alias("words"))
     windows = F.transform(F.slice("words", F.lit(1), F.greatest(F.size("words") - 2, F.lit(0))),
                           lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)))
     hashed = plain.withColumn("windows", windows)
@@ -68,7 +68,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         return F.length("text") - F.length(F.translate("text", characters, ""))
 
     return lined.select(
-        "doc_id", "lang", "source", *[value.cast("long").alias(name) for name, value in {
+        "row", "doc_id", "lang", "source", *[value.cast("long").alias(name) for name, value in {
             "n_words": F.size("words"), "word_chars": F.length(F.array_join("words", "")), "n_symbols": occurrences(SYMBOLS),
             "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")), "n_repeat_words": F.coalesce(covered, F.lit(0)),
             "n_capitals": occurrences("ABCDEFGHIJKLMNOPQRSTUVWXYZ"), "n_lines": F.size("lines")}.items()])
@@ -139,7 +139,7 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     languages and sources form groups of their own.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    statistics = stored(text_statistics(docs).withColumns({"row": F.monotonically_increasing_id(), "base_failed": failed}), "statistics")
+    statistics = stored(text_statistics(docs).withColumn("base_failed", failed), "statistics")
     features = _features()
     levels = F.array(*[F.struct(F.lit(level).alias("level"), F.xxhash64(
         F.lit(level), *[part for key in keys for part in (F.col(key).isNull(), F.col(key))]).alias("group"))

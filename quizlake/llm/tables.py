@@ -33,8 +33,19 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 ROW = "__row_number__"
 
 
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
+
+
 def with_row(docs: DataFrame) -> DataFrame:
-    """``docs`` with its rows numbered; the same numbers each time if the rows come in the same order."""
+    """``docs`` with its rows numbered; the same numbers each time if the rows come in the same order.
+
+    Spark cuts files into splits by the number of cores it sees at that moment.
+    The session's setting for it is fixed here unless it has one, so that rows
+    keep their numbers when executors are lost or added between two scans.
+    """
+    conf = docs.sparkSession.conf
+    if conf.get(_LEAST_SPLITS, None) is None:
+        conf.set(_LEAST_SPLITS, docs.sparkSession.sparkContext.defaultParallelism)
     return docs.withColumn(ROW, F.monotonically_increasing_id())
 
 
