@@ -331,6 +331,13 @@ def weak_topic_lectures(spark: SparkSession, folder: str) -> DataFrame:
     return topics.weak_topic_lectures(_graded(data), data.questions, data.lectures)
 
 
+def practice_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per student, the next ten questions to practise on their weakest topic, easiest first."""
+    data = read_dataset(spark, folder)
+    graded = _graded(data)
+    return topics.practice_recommendations(graded, grading.question_stats(graded), data.questions)
+
+
 def tag_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     """How often two topic tags appear on the same catalog question."""
     return topics.tag_cooccurrence(read_table(spark, folder, "questions"))

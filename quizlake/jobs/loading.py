@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from quizlake.operators import quality
-from quizlake.plans import ingest, load
+from quizlake.plans import dashboards, ingest, load
 from quizlake.session import new_work_folder
 from quizlake.sources import logs
 from quizlake.sources.combined_log import read_combined_log, write_combined_log
@@ -56,6 +56,17 @@ def ingest_student_logs(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.ingest_student_logs(*_delivery(spark, folder), new_work_folder(spark, "ingest"))
 
 
+def ingest_log_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a folder of per-student CSV files into one attempt table, with the file each row came from."""
+    return ingest.ingest_student_logs(*logs.read_student_logs(spark, folder), new_work_folder(spark, "ingest"), file_names=True)
+
+
+def load_combined_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Load ``combined_log``, ``questions.csv`` and ``lectures.csv`` of a folder into the four typed tables."""
+    return load.load_combined_log(spark, *(os.path.join(folder, name) for name in ("combined_log", "questions.csv", "lectures.csv")),
+                                  os.path.join(new_work_folder(spark, "load"), "tables"))
+
+
 def resume_ingest(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Load the delivered files that earlier runs have not loaded, continuing the ids.
 
@@ -80,6 +91,15 @@ def merge_new_attempts(spark: SparkSession, folder: str, store: str | None = Non
     return ingest.append_attempts(ingest.merge_new_attempts(log_files, log_lines, interactions, store), store)
 
 
+def update_dashboards(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Renew both reports with the delivered attempts; one row per student whose numbers they changed.
+
+    ``store`` keeps the merged attempts and the reports for later runs.
+    """
+    return dashboards.update_dashboards(read_dataset(spark, folder), *_delivery(spark, folder),
+                                        store or new_work_folder(spark, "dashboards"))
+
+
 def refresh_question_stats(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Question statistics updated with newly delivered attempts; ``store`` keeps the sums for later runs."""
     data = read_dataset(spark, folder)

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import os
 import tempfile
+from dataclasses import replace
 
 import pytest
 
-from quizlake.plans import ingest
+from quizlake.jobs import loading
+from quizlake.plans import ingest, reports
 from quizlake.schemas import QUESTIONS
 from quizlake.sources import logs
 from quizlake.sources.combined_log import read_combined_log
 from quizlake.sources.storage import read_stored_table, write_table
+from quizlake.sources.tables import read_dataset
 
 ATTEMPTS = ("interaction_id long, user_id long, timestamp long, solving_id int, question_id string, "
             "user_answer string, elapsed_time int")
@@ -167,3 +170,32 @@ def test_resume_after_its_own_manifest_loads_nothing(spark, delivery):
     stored = spark.read.parquet(os.path.join(store, "interactions")).drop("batch", "file_name")
     again = ingest.resume_ingest(log_files, log_lines, manifest, stored, store)
     assert again.count() == 0
+
+
+def test_names_are_not_escaped(spark, tmp_path):
+    # made-up names with characters that a URL would escape
+    names = {"u1 copy.csv", "u2+3%41.csv", "u4é.csv"}
+    for name in names:
+        (tmp_path / name).write_text(f"{HEADER}\n1500000002000,2,q2,,20000\n")
+    (tmp_path / "u5 empty.csv").write_text("")
+    log_files, log_lines = logs.read_student_logs(spark, str(tmp_path))
+    assert {r.file_name for r in log_lines.collect()} == names
+    assert {r.file_name for r in log_files.collect()} == names | {"u5 empty.csv"}
+
+
+def test_dashboards_take_a_delivery_once(spark, smallest, tmp_path):
+    store = str(tmp_path / "store")
+    changed = loading.update_dashboards(spark, smallest, store).collect()
+    data = read_dataset(spark, smallest)
+    added = loading.merge_new_attempts(spark, smallest)
+    after = replace(data, interactions=data.interactions.unionByName(added.select(*data.interactions.columns)))
+    expected = {r["student_id"]: r for r in reports.student_report(after).collect()}
+    graded = {r["user_id"]: r["count"] for r in added.join(data.questions, "question_id").groupBy("user_id").count().collect()}
+    assert {r["student_id"]: r["new_attempts"] for r in changed} == graded and graded
+    for row in changed:
+        report = expected[row["student_id"]]
+        assert row["total_questions_solved"] == report["total_questions_solved"]
+        assert row["student_correctness"] == pytest.approx(report["student_correctness"])
+        assert (row["previous_correctness"] is None) == (row["total_questions_solved"] == row["new_attempts"])
+    assert loading.update_dashboards(spark, smallest, store).count() == 0
+    assert spark.read.parquet(f"{store}/student_report").count() == len(expected)
