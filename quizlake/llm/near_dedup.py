@@ -45,6 +45,8 @@ ESTIMATE_MARGIN = 5 * (0.75 * 0.25 / REGISTERS) ** 0.5
 BASE, RATE, LARGEST = 1.001, 20.0, 65_534
 # Documents of one cluster that a task compares with each other at most.
 BLOCK_DOCUMENTS = 800
+# Rows of a table of groups (48 bytes each) up to which it is sent to every task, so that only the texts in it are shuffled.
+MAX_BROADCAST_ROWS = 1_000_000
 
 _FACTORS = np.random.default_rng(7_919).integers(0, 2**31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -162,8 +164,9 @@ def _compared(numbered: DataFrame, groups: DataFrame) -> DataFrame:
     ``first_block`` with ``second_block`` of its ``cluster``.
     """
     groups = stored(groups, "groups")
-    tasks = max(1, -(-groups.count() // BLOCK_DOCUMENTS))
-    with_text = numbered.select("row", "text").join(groups, "row").withColumn(
+    rows = groups.count()
+    tasks = max(1, -(-rows // BLOCK_DOCUMENTS))
+    with_text = numbered.select("row", "text").join(F.broadcast(groups) if rows <= MAX_BROADCAST_ROWS else groups, "row").withColumn(
         "task", F.pmod(F.xxhash64("cluster", "first_block", "second_block"), F.lit(tasks)))
     return connected_components(with_text.groupBy("task").applyInPandas(_verify, "a long, b long"))
 
