@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quizlake.operators import effectiveness, grading, irt, tracing
 from quizlake.session import new_work_folder
-from quizlake.sources.tables import read_dataset
+from quizlake.sources.tables import read_dataset, read_table
 
 
 def irt_question_difficulty(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,10 +42,11 @@ def knowledge_tracing_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lecture_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
-    """Per deployed lecture: percent correct on its topic before and after deployment."""
+    """Per watched lecture: its viewers' percent correct on its topic before and after they first watched it."""
     data = read_dataset(spark, folder)
     graded = grading.graded_attempts(data.interactions, data.questions)
-    return effectiveness.lecture_effectiveness(graded, data.questions, data.lectures)
+    return effectiveness.lecture_effectiveness(graded, data.questions, data.lectures,
+                                               read_table(spark, folder, "lecture_views"))
 
 
 def tracing_quality(predictions: DataFrame) -> DataFrame:

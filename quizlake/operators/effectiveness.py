@@ -1,45 +1,66 @@
-"""Lecture effectiveness: do answers on a lecture's topic improve once the lecture is available?
-
-No table records which student watched which lecture, so the lecture's
-deployment time stands in for exposure: for every lecture with a known
-deployment time and a tag that attempted questions carry, attempts on those
-questions are compared before and after the UTC day of deployment (that day
-itself is left out).  Attempts are first reduced to counts per (question,
-day), so the comparison works on a table far smaller than the log.
+"""Lecture effectiveness: do a student's answers on a lecture's topic improve once they have watched it?
+
+Each student's first view of a lecture splits that student's attempts on the
+lecture's topic into those before and those from then on.  Students who never
+watched a lecture say nothing about it.  Views are reduced to one row per
+student and lecture, and attempts to counts per student, topic and time, before
+both are joined, so neither repeated views nor a lecture watched by nearly
+everyone makes the join larger or uneven.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quizlake.functions.expressions import percent
 from quizlake.functions.tags import distinct_topic_tags
 from quizlake.operators.broadcast import bounded_broadcast
 
-MS_PER_DAY = 86_400_000
-
-
-def lecture_effectiveness(graded: DataFrame, questions: DataFrame, lectures: DataFrame) -> DataFrame:
-    """Per deployed lecture: attempts and percent correct on its topic before and after deployment."""
-    daily = graded.groupBy("question_id", F.floor(F.col("timestamp") / MS_PER_DAY).alias("day")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("is_correct").alias("k"))
-    topics = questions.select("question_id", F.explode(distinct_topic_tags("tags")).alias("tag"))
-    deployed = lectures.where((F.col("deployed_at") >= 0) & (F.col("tags") != "-1")).select(
-        "lecture_id", F.col("tags").alias("tag"), F.floor(F.col("deployed_at") / MS_PER_DAY).alias("deployed_day"))
-    by_lecture = (daily.join(bounded_broadcast(topics, questions), "question_id")
-                  .join(bounded_broadcast(deployed, lectures), "tag"))
-    before = F.col("day") < F.col("deployed_day")
-    after = F.col("day") > F.col("deployed_day")
-    sums = by_lecture.groupBy("lecture_id", "tag").agg(
-        F.sum(F.when(before, F.col("n"))).alias("attempts_before"),
-        F.sum(F.when(before, F.col("k"))).alias("_k_before"),
-        F.sum(F.when(after, F.col("n"))).alias("attempts_after"),
-        F.sum(F.when(after, F.col("k"))).alias("_k_after"))
-    result = sums.select(
-        "lecture_id", "tag",
-        F.coalesce(F.col("attempts_before"), F.lit(0)).cast("long").alias("attempts_before"),
-        percent("_k_before", "attempts_before").alias("correctness_before"),
-        F.coalesce(F.col("attempts_after"), F.lit(0)).cast("long").alias("attempts_after"),
-        percent("_k_after", "attempts_after").alias("correctness_after"))
-    return result.withColumn("improvement", F.col("correctness_after") - F.col("correctness_before"))
+UNKNOWN_TAG = "-1"
+
+
+def _plain_id(lecture_id: str) -> Column:
+    """Lecture id without the blanks and capitals that some logged views add."""
+    return F.lower(F.trim(lecture_id))
+
+
+def first_views(views: DataFrame, lectures: DataFrame) -> DataFrame:
+    """``user_id``, ``lecture_id``, ``tag`` and ``watched_at`` of each student's first view of a lecture with a known topic."""
+    catalog = lectures.where(F.col("tags") != UNKNOWN_TAG).select(
+        _plain_id("lecture_id").alias("_id"), "lecture_id", F.col("tags").alias("tag"))
+    return (views.groupBy("user_id", _plain_id("lecture_id").alias("_id")).agg(F.min("watched_at").alias("watched_at"))
+            .where(F.col("watched_at").isNotNull())
+            .join(bounded_broadcast(catalog, lectures), "_id").drop("_id"))
+
+
+def lecture_effectiveness(graded: DataFrame, questions: DataFrame, lectures: DataFrame, views: DataFrame) -> DataFrame:
+    """Per watched lecture: its viewers' attempts and percent correct on its topic before and after their first view.
+
+    ``improvement`` is the mean change in percent correct over the
+    ``compared_students``, those with attempts both before and after, so that
+    it never compares different students.
+    """
+    topics = questions.select("question_id", F.explode(distinct_topic_tags("tags")).alias("tag")).join(
+        bounded_broadcast(lectures.select(F.col("tags").alias("tag")).distinct(), lectures), "tag", "left_semi")
+    answers = (graded.select("user_id", "question_id", "timestamp", "is_correct")
+               .join(bounded_broadcast(topics, questions), "question_id")
+               .groupBy("user_id", "tag", "timestamp").agg(F.count(F.lit(1)).alias("n"), F.sum("is_correct").alias("k")))
+    before, after = F.col("timestamp") < F.col("watched_at"), F.col("timestamp") >= F.col("watched_at")
+
+    def total(when: Column, count: str) -> Column:
+        return F.sum(F.when(when, F.col(count)).otherwise(0))
+
+    per_student = (first_views(views, lectures).join(answers, ["user_id", "tag"], "left")
+                   .groupBy("lecture_id", "tag", "user_id")
+                   .agg(total(before, "n").alias("n_before"), total(before, "k").alias("k_before"),
+                        total(after, "n").alias("n_after"), total(after, "k").alias("k_after")))
+    change = percent("k_after", "n_after") - percent("k_before", "n_before")  # NULL without attempts on both sides
+    return per_student.groupBy("lecture_id", "tag").agg(
+        F.count(F.lit(1)).alias("viewers"),
+        F.sum("n_before").alias("attempts_before"),
+        percent(F.sum("k_before"), F.sum("n_before")).alias("correctness_before"),
+        F.sum("n_after").alias("attempts_after"),
+        percent(F.sum("k_after"), F.sum("n_after")).alias("correctness_after"),
+        F.count(change).alias("compared_students"),
+        F.avg(change).alias("improvement"))

@@ -46,6 +46,12 @@ LOG_LINES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+LECTURE_VIEWS = T.StructType([
+    T.StructField("user_id", T.LongType()),
+    T.StructField("lecture_id", T.StringType()),
+    T.StructField("watched_at", T.LongType()),
+])
+
 LOADED_FILES = T.StructType([T.StructField("file_name", T.StringType())])
 
 SCHEMAS = {
@@ -56,6 +62,7 @@ SCHEMAS = {
     "log_files": LOG_FILES,
     "log_lines": LOG_LINES,
     "loaded_files": LOADED_FILES,
+    "lecture_views": LECTURE_VIEWS,
 }
 
 # Primary key of each of the four stored tables.

@@ -9,7 +9,7 @@ import pytest
 
 from quizlake.jobs import models
 from quizlake.operators import effectiveness, grading, irt, tracing
-from quizlake.schemas import INTERACTIONS, LECTURES, QUESTIONS
+from quizlake.schemas import INTERACTIONS, LECTURE_VIEWS, LECTURES, QUESTIONS
 from quizlake.sources.tables import read_dataset
 
 
@@ -69,24 +69,27 @@ def test_knowledge_tracing_beats_base_rate_on_held_out_students(spark, small):
     assert held_out and len(held_out) < read_dataset(spark, small).interactions.select("user_id").distinct().count()
 
 
-def test_lecture_effectiveness_compares_before_and_after_deployment(spark):
-    day = 86_400_000
-    # made-up catalog and attempts: topic 7 improves after lecture l1 goes live on day 10
+def test_lecture_effectiveness_compares_viewers_before_and_after_their_first_view(spark):
+    # made-up catalog, attempts and views; no deployment time is known
     questions = spark.createDataFrame([("q1", "b", None, "a", 1, "7", 0), ("q2", "b", None, "a", 1, "8;7", 0)], QUESTIONS)
-    lectures = spark.createDataFrame([("l1", 1, "7", 1000, 10 * day + 5), ("l2", 1, "8", 1000, -1)], LECTURES)
+    lectures = spark.createDataFrame([("l1", 1, "7", 1000, -1), ("l2", 1, "8", 1000, -1), ("l3", 1, "9", 1000, -1),
+                                      ("l4", -1, "-1", -1, -1)], LECTURES)
     attempts = spark.createDataFrame([
-        (1, 1, 1 * day, 1, "q1", "b", 1), (2, 1, 2 * day, 1, "q2", "a", 1),
-        (3, 2, 10 * day + 9, 1, "q1", "a", 1),
-        (4, 2, 11 * day, 1, "q1", "a", 1), (5, 3, 12 * day, 1, "q2", "a", 1), (6, 3, 13 * day, 1, "q2", "b", 1),
+        (1, 1, 10, 1, "q1", "b", 1), (2, 1, 20, 1, "q2", "a", 1), (3, 1, 40, 1, "q1", "a", 1), (4, 1, 60, 1, "q1", "a", 1),
+        (5, 2, 50, 1, "q1", "b", 1),  # watched before any attempt
+        (6, 3, 10, 1, "q1", "a", 1), (7, 3, 90, 1, "q1", "b", 1),  # never watched
     ], INTERACTIONS)
+    views = spark.createDataFrame([(1, "l1", 50), (1, "L1 ", 30), (1, "l1", 50), (2, "l1", 5), (9, "l3", 1), (1, "l4", 1),
+                                   (1, "l99", 1)], LECTURE_VIEWS)
     graded = grading.graded_attempts(attempts, questions)
-    rows = {r.lecture_id: r for r in effectiveness.lecture_effectiveness(graded, questions, lectures).collect()}
-    assert set(rows) == {"l1"}
+    rows = {r.lecture_id: r for r in effectiveness.lecture_effectiveness(graded, questions, lectures, views).collect()}
+    assert set(rows) == {"l1", "l3"}
     r = rows["l1"]
-    assert (r.attempts_before, r.attempts_after) == (2, 3)
+    assert (r.viewers, r.attempts_before, r.attempts_after, r.compared_students) == (2, 2, 3, 1)
     assert r.correctness_before == pytest.approx(50.0)
     assert r.correctness_after == pytest.approx(200 / 3)
-    assert r.improvement == pytest.approx(200 / 3 - 50)
+    assert r.improvement == pytest.approx(50.0)
+    assert (rows["l3"].viewers, rows["l3"].attempts_after, rows["l3"].improvement) == (1, 0, None)
 
 
 def test_a_stopped_difficulty_fit_is_an_error(spark, smallest):
