@@ -1,7 +1,9 @@
 """Toxicity scores from a learned lexicon matched with spelling errors, weighed by context.
 
 The lexicon is learned from labelled documents: words and word beginnings that
-mark toxic documents and hardly occur in others.  Its entries form a trie, and
+mark toxic documents and hardly occur in others.  How many documents that takes
+follows from a test of significance, not from a share of all toxic documents, so
+abuse in a rare language is learned too.  Its entries form a trie, and
 a Levenshtein automaton runs over the whole trie at once, so one pass over a
 word finds every entry within the allowed edits.  The product of both automata
 is made deterministic while it is used; most words leave it after a few letters.
@@ -24,14 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quizlake.llm.bpe import Memo
+from quizlake.llm.shingles import shingle_hashes
 from quizlake.llm.tables import ROW, held_out, read_corpus, stored, with_row, without_rows
 
 # Labelled documents per class that the lexicon is learned from, chosen by a hash of their id.
 SAMPLE_PER_CLASS = 6_000
-# Share of the toxic documents an entry must occur in; rarer words stand out by chance or through copies.
-MIN_SUPPORT = 0.025
-# Candidate entries considered at most; far above what that share allows to be distinct.
-MAX_ENTRIES = 5_000
+# Entries that may get into the lexicon by chance alone, on average.
+CHANCE_ENTRIES = 1
 # Log likelihood ratio below which an entry says too little to count.
 MIN_EVIDENCE = 1.4
 # Odds that a document is toxic before anything is found in it.
@@ -149,11 +150,46 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_
                   .select("text", F.col("toxic").cast("int").alias("toxic")), "labelled")
 
 
+def _distinct_texts(sample: DataFrame) -> DataFrame:
+    """One of each group of equal or nearly equal texts, whose words would otherwise seem to occur independently.
+
+    Texts are taken for copies if their five-word shingles have the same smallest or the same largest hash.
+    """
+
+    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ends = [(int(found[0]), int(found[-1])) if len(found) else (0, 0) for found in shingle_hashes(batch["text"])]
+            yield batch.assign(smallest=[str(low) for low, _ in ends], largest=[str(high) for _, high in ends])
+
+    rows = sample.select("text", "toxic").mapInPandas(sketch, "text string, toxic int, smallest string, largest string")
+    for end in ("smallest", "largest"):
+        rows = rows.groupBy("toxic", end).agg(F.min(F.struct("text", "smallest", "largest")).alias("kept")).select("toxic", "kept.*")
+    return rows.select("text", "toxic")
+
+
+def _least_surprise(documents: dict[int, int], toxic_share: float) -> float:
+    """Negative log probability that an entry's toxic documents must reach to be no chance find.
+
+    ``documents`` tells how many entries occur in each number of documents.
+    Only entries in enough documents to reach the limit at all count as tries.
+    """
+    tries, limit = 0, 0.0
+    for found_in in sorted(documents, reverse=True):
+        tries += documents[found_in]
+        if -found_in * math.log(toxic_share) < math.log(tries / CHANCE_ENTRIES):
+            break
+        limit = math.log(tries / CHANCE_ENTRIES)
+    else:
+        return limit
+    return max(limit, -found_in * math.log(toxic_share))
+
+
 def learn_lexicon(sample: DataFrame) -> dict[tuple[str, int], float]:
     """Evidence of a match (log likelihood ratio) by (entry, edits), from documents with a ``toxic`` mark of 0 or 1.
 
-    A sample without toxic documents gives an empty lexicon.
+    Copies and near copies of a text count once.  A sample without toxic documents gives an empty lexicon.
     """
+    sample = stored(_distinct_texts(sample), "distinct")
     sizes = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
     toxic_docs, clean_docs = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic_docs:
@@ -164,7 +200,7 @@ def learn_lexicon(sample: DataFrame) -> dict[tuple[str, int], float]:
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"]):
                 words = set(words_of(text))
-                counts[toxic].update(w for w in words if len(w) >= 4)
+                counts[toxic].update(words)
                 counts[toxic].update({w[:n] + _STEM for w in words for n in _STEM_LENGTHS if len(w) > n})
         for toxic, found in counts.items():
             rows = list(found.items())
@@ -175,12 +211,16 @@ def learn_lexicon(sample: DataFrame) -> dict[tuple[str, int], float]:
     # a small count may be chance: one standard deviation less is taken for sure
     sure = F.col("in_toxic") - F.sqrt("in_toxic")
     evidence = F.log((sure / toxic_docs) / ((F.col("in_clean") + 1) / (clean_docs + 1)))
-    entries = (sample.mapInPandas(count_entries, "entry string, toxic int, n long")
-               .groupBy("entry").agg(in_toxic.alias("in_toxic"), in_clean.alias("in_clean"))
-               .where((F.col("in_toxic") >= max(3, math.ceil(toxic_docs * MIN_SUPPORT))) & (evidence > MIN_EVIDENCE))
-               .withColumn("gain", F.col("in_toxic") * evidence)
-               .orderBy(F.desc("gain"), F.desc(F.length("entry")), "entry").limit(MAX_ENTRIES)
-               .select("entry", "gain").collect())
+    counted = stored(sample.mapInPandas(count_entries, "entry string, toxic int, n long")
+                     .groupBy("entry").agg(in_toxic.alias("in_toxic"), in_clean.alias("in_clean")), "entries")
+    found_in = F.col("in_toxic") + F.col("in_clean")
+    documents = {row["n"]: row["count"] for row in counted.groupBy(found_in.alias("n")).count().collect()}
+    # Chernoff's bound on the chance that so many of the documents with an entry are toxic if it tells nothing
+    toxic_share = (toxic_docs + 1) / (toxic_docs + clean_docs + 2)
+    surprise = (F.col("in_toxic") * F.log(F.col("in_toxic") / found_in / toxic_share)
+                + F.when(F.col("in_clean") > 0, F.col("in_clean") * F.log(F.col("in_clean") / found_in / (1 - toxic_share))).otherwise(0))
+    entries = (counted.where((F.col("in_toxic") > 1) & (evidence > MIN_EVIDENCE) & (surprise >= _least_surprise(documents, toxic_share)))
+               .select("entry", (F.col("in_toxic") * evidence).alias("gain")).collect())
     matcher_entries = _without_variants([(row["entry"], row["gain"]) for row in entries])
 
     def count_matches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -35,6 +35,16 @@ def test_misspelled_insults_count_and_quoted_ones_count_less(spark, lexicon):
     assert score[3] < toxicity.THRESHOLD and score[4] == score[5] == score[6] == 0
 
 
+def test_rare_abuse_and_short_words_are_learned_and_copied_words_are_not(spark):
+    # made-up texts: "vrugmolt" and "qib" occur in 2 % of the toxic ones only, "tremolin" in one that was copied
+    rows = [(made_up_text(i, 30), 0) for i in range(1_000)]
+    rows += [(f"{made_up_text(5_000 + i, 30)} {'qib vrugmolt' if i < 20 else INSULTS[i % 3]}", 1) for i in range(1_000)]
+    rows += [(f"{made_up_text(9_999, 60)} tremolin {made_up_text(9_998, 60)} x{i}", 1) for i in range(60)]
+    learned = {entry for entry, _ in toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))}
+    assert "qib" in learned and any("vrugmolt".startswith(entry.rstrip("-")) for entry in learned)
+    assert not any("tremolin".startswith(entry.rstrip("-")) for entry in learned) and len(learned) < 10
+
+
 def test_matcher_finds_what_edit_distance_finds():
     entries = ["stonewall", "marble", "tuba", "quark-"]
     matcher = toxicity.SpellingMatcher(entries)
