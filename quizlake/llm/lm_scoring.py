@@ -1,14 +1,15 @@
 """Scoring documents by the difference of two language models' cross-entropies.
 
 A target model is counted on documents of the wanted kind, a background model
-on the whole corpus.  Both are bigram models over one vocabulary, the most
-frequent words of the corpus, with the same smoothing, so per-token losses can
-be subtracted.  A document whose words the target model predicts better than
-the background model gets a negative difference.
-
-Counts cover every document: each task counts its own rows, and sums are
-shuffled by word or word pair.  Only the finished model, whose size is bounded,
-is sent to the scoring tasks.
+on the whole corpus.  Both are bigram models over all words of the corpus, with
+the same smoothing, so per-token losses can be subtracted.  A document whose
+words the target model predicts better than the background model gets a
+negative difference.
+
+The counts of all words and word pairs are tables that grow with the corpus.
+Scoring tasks get the most frequent pairs, which make up much of any text, and
+look them up themselves; a document's other pairs are joined with the table.
+Both ways give a pair the same probabilities.
 """
 
 from __future__ import annotations
@@ -17,31 +18,37 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quizlake.llm.shingles import text_slices, word_hashes
-from quizlake.llm.tables import held_out, read_corpus, stored
+from quizlake.llm.shingles import mixed, text_slices, word_hashes
+from quizlake.llm.tables import ROW, held_out, read_corpus, stored
 
-# Words and word pairs the models tell apart; all other words are one word, other pairs are predicted by the word alone.
-VOCABULARY_WORDS = 50_000
-MODEL_PAIRS = 500_000
+# Word pairs at most that tasks look up themselves; it decides where a pair is looked up, not what is found.
+PAIRS_AT_HAND = 500_000
 PAIR_WEIGHT = 0.6
+# Stands before the first word of a document.
+START = np.uint64(0)
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _summed(keys: np.ndarray, target: np.ndarray) -> pd.DataFrame:
-    """Per distinct key how often it occurs in all and in target documents."""
-    distinct, place = np.unique(keys, return_inverse=True)
-    return pd.DataFrame({"key": distinct.view(np.int64), "corpus": np.bincount(place, minlength=len(distinct)),
-                         "target": np.bincount(place, weights=target, minlength=len(distinct)).astype(np.int64)})
+def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return mixed(first * _FACTOR + second)
+
+
+def _previous(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The word before each word, START for the first of each document."""
+    before = np.concatenate([[START], words[:-1]]).astype(np.uint64)[:len(words)]
+    before[bounds[:-1][np.diff(bounds) > 0]] = START
+    return before
 
 
 def _merged(parts: list[pd.DataFrame]) -> pd.DataFrame:
-    return pd.concat(parts).groupby("key", as_index=False).sum()
+    return pd.concat(parts).groupby(["first", "second"], as_index=False, sort=False).sum()
 
 
-def _count(docs: DataFrame, keys_of) -> DataFrame:
-    """``key``, ``corpus`` and ``target`` counts of the keys that ``keys_of(words, bounds, places)`` gives."""
+def _count(docs: DataFrame) -> DataFrame:
+    """How often each word (``second``) follows another (``first``) in all (``corpus``) and in ``target`` documents."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts: list[pd.DataFrame] = []
@@ -49,8 +56,11 @@ def _count(docs: DataFrame, keys_of) -> DataFrame:
             texts, wanted = batch["text"].tolist(), batch["in_target"].to_numpy(dtype=np.float64)
             for rows in text_slices(texts):
                 words, bounds = word_hashes(texts[rows])
-                keys, documents = keys_of(words, np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)))
-                parts.append(_summed(keys, wanted[rows][documents]))
+                before = _previous(words, bounds)
+                _, at, place = np.unique(_pair_keys(before, words), return_index=True, return_inverse=True)
+                target = np.bincount(place, weights=np.repeat(wanted[rows], np.diff(bounds)), minlength=len(at))
+                parts.append(pd.DataFrame({"first": before[at].view(np.int64), "second": words[at].view(np.int64),
+                                           "corpus": np.bincount(place, minlength=len(at)), "target": target.astype(np.int64)}))
                 if len(parts) == 8:
                     parts = [_merged(parts)]
                     if len(parts[0]) > 500_000:
@@ -58,75 +68,45 @@ def _count(docs: DataFrame, keys_of) -> DataFrame:
         if parts:
             yield _merged(parts)
 
-    return (docs.select("text", "in_target").mapInPandas(count, "key long, corpus long, target long")
-            .groupBy("key").agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target")))
+    return (docs.select("text", "in_target").mapInPandas(count, "first long, second long, corpus long, target long")
+            .groupBy("first", "second").agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target")))
+
+
+def pair_losses(docs: DataFrame) -> DataFrame:
+    """Every word pair of the corpus with its count and its loss in nats under the target and the background model."""
+    pairs = stored(_count(docs), "pairs")
+    words = stored(pairs.groupBy(F.col("second").alias("word")).agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target")), "words")
+    size = words.agg(F.count(F.lit(1)).alias("words"), F.sum("corpus").alias("corpus"), F.sum("target").alias("target")).first()
+
+    def counts_of(side: str) -> DataFrame:
+        return words.select(F.col("word").alias(side), F.col("corpus").alias(f"{side}_corpus"), F.col("target").alias(f"{side}_target"))
 
+    def loss(model: str) -> Column:
+        word = (F.col(f"second_{model}") + 1) / F.lit(float((size[model] or 0) + size["words"] + 1))  # one more for unseen words
+        following = F.col(model) / F.greatest(F.col(f"first_{model}"), F.lit(1))
+        return -F.log(F.when(F.col("first") == int(START), word).otherwise((1 - PAIR_WEIGHT) * word + PAIR_WEIGHT * following))
 
-def _top(counts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys in order with both counts, of the most frequent ones: as many steps of frequency as ``size`` keys allow."""
+    return stored(pairs.join(counts_of("second"), "second").join(counts_of("first"), "first", "left")
+                  .select("first", "second", "corpus", loss("target").alias("target_loss"), loss("corpus").alias("background_loss")), "losses")
+
+
+def _frequent(losses: DataFrame, size: int) -> tuple[Column, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Which pairs are the most frequent ones, as many steps of frequency as ``size`` allows, and their sorted keys and losses."""
     step = F.floor(8 * F.log2("corpus"))  # a few hundred steps at most, however large the counts
-    kept, lowest = 0, None
-    for row in sorted(counts.groupBy(step.alias("step")).count().collect(), key=lambda r: -r["step"]):
+    kept, chosen = 0, F.lit(False)
+    for row in sorted(losses.groupBy(step.alias("step")).count().collect(), key=lambda r: -r["step"]):
         kept += row["count"]
         if kept > size:
             break
-        lowest = row["step"]
-    rows = counts.where(step >= lowest if lowest is not None else F.lit(False)).select("key", "corpus", "target").toArrow()
-    keys, corpus, target = (column.to_numpy() for column in rows.columns)
-    keys = keys.astype(np.int64).view(np.uint64)
+        chosen = step >= row["step"]
+    rows = losses.where(chosen).select("first", "second", "target_loss", "background_loss").toArrow()
+    first, second, target, background = (column.to_numpy() for column in rows.columns)
+    keys = _pair_keys(first.astype(np.int64).view(np.uint64), second.astype(np.int64).view(np.uint64))
     order = np.argsort(keys)
-    return keys[order], corpus[order].astype(np.int64), target[order].astype(np.int64)
-
-
-def _places(vocabulary: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Number of each word in the sorted vocabulary, or its length for words outside."""
-    if not len(vocabulary):
-        return np.zeros(len(words), dtype=np.int64)
-    found = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
-    return np.where(vocabulary[found] == words, found, len(vocabulary))
-
-
-class PairModels:
-    """Log probabilities of words and word pairs under the target and the background model."""
-
-    def __init__(self, docs: DataFrame, vocabulary_words: int, model_pairs: int):
-        word_counts = stored(_count(docs, lambda words, documents: (words, documents)), "words")
-        totals = word_counts.agg(F.sum("corpus"), F.sum("target")).first()
-        self.vocabulary, *known = _top(word_counts, vocabulary_words)
-        vocabulary = docs.sparkSession.sparkContext.broadcast(self.vocabulary)
-
-        def pairs(words: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            places = _places(vocabulary.value, words).astype(np.uint64)
-            inside = documents[1:] == documents[:-1]
-            return (places[:-1] << np.uint64(32) | places[1:])[inside], documents[1:][inside]
-
-        self.pairs, *paired = _top(stored(_count(docs, pairs), "pairs"), model_pairs)
-        self.word_loss, self.pair_chance = [], []
-        first = (self.pairs >> np.uint64(32)).astype(np.int64)
-        for total, words, both in zip(totals, known, paired):
-            total = int(total or 0)
-            counts = np.append(words, total - words.sum()).astype(np.float64)
-            self.word_loss.append((counts + 1) / (total + len(counts)))
-            self.pair_chance.append(both / np.maximum(counts[first], 1))
-
-    def losses(self, words: np.ndarray, documents: np.ndarray) -> list[np.ndarray]:
-        """Per word its loss in nats under the target and the background model."""
-        places = _places(self.vocabulary, words)
-        keys = places[:-1].astype(np.uint64) << np.uint64(32) | places[1:].astype(np.uint64)
-        pair = np.minimum(np.searchsorted(self.pairs, keys), max(len(self.pairs) - 1, 0))
-        seen = (self.pairs[pair] == keys) & (documents[1:] == documents[:-1]) if len(self.pairs) else np.zeros(len(keys), dtype=bool)
-        found = []
-        for word_chance, pair_chance in zip(self.word_loss, self.pair_chance):
-            chance = word_chance[places]
-            following = np.zeros(len(keys))
-            following[seen] = pair_chance[pair[seen]]
-            chance[1:] = (1 - PAIR_WEIGHT) * chance[1:] + PAIR_WEIGHT * following
-            found.append(-np.log(chance))
-        return [found[1], found[0]]
-
-
-def entropy_differences(docs: DataFrame, in_target: DataFrame, vocabulary_words: int = VOCABULARY_WORDS,
-                        model_pairs: int = MODEL_PAIRS) -> DataFrame:
+    return chosen, (keys[order], target[order].astype(np.float64), background[order].astype(np.float64))
+
+
+def entropy_differences(docs: DataFrame, in_target: DataFrame, pairs_at_hand: int = PAIRS_AT_HAND) -> DataFrame:
     """``doc_id``, ``n_words``, both cross-entropies per word and their ``difference`` for every whole text.
 
     ``in_target`` holds the ``doc_id`` of the documents the target model is
@@ -135,22 +115,43 @@ def entropy_differences(docs: DataFrame, in_target: DataFrame, vocabulary_words:
     marked = docs.select("doc_id", "text").join(
         in_target.select("doc_id").distinct().withColumn("in_target", F.lit(True)), "doc_id", "left"
     ).select("text", F.coalesce("in_target", F.lit(False)).alias("in_target"))
-    models = docs.sparkSession.sparkContext.broadcast(PairModels(marked, vocabulary_words, model_pairs))
+    losses = pair_losses(marked)
+    frequent, found = _frequent(losses, pairs_at_hand)
+    at_hand = docs.sparkSession.sparkContext.broadcast(found)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """One row per document with what is known of it, and one for each different pair still to be looked up."""
+        known, *known_losses = at_hand.value
         for batch in batches:
             texts = batch["text"].tolist()
             for rows in text_slices(texts):
                 words, bounds = word_hashes(texts[rows])
-                count = np.diff(bounds)
+                count, numbers = np.diff(bounds), batch[ROW].to_numpy()[rows]
                 documents = np.repeat(np.arange(len(count)), count)
-                target, background = (np.bincount(documents, weights=loss, minlength=len(count)) / np.maximum(count, 1)
-                                      for loss in models.value.losses(words, documents)) if len(words) else np.zeros((2, len(count)))
-                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[rows].astype("Int64"), "n_words": count,
-                                    "target_entropy": target, "background_entropy": background, "difference": target - background})
-
-    return docs.select("doc_id", "text").mapInPandas(
-        score, "doc_id long, n_words long, target_entropy double, background_entropy double, difference double")
+                before = _previous(words, bounds)
+                keys = _pair_keys(before, words)
+                place = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
+                seen = known[place] == keys if len(known) else np.zeros(len(keys), dtype=bool)
+                target, background = (np.bincount(documents[seen], weights=loss[place[seen]], minlength=len(count)) for loss in known_losses)
+                # a document's own row has no pair: its number keeps such rows apart in the join, and it counts no times
+                yield pd.DataFrame({ROW: numbers, "doc_id": batch["doc_id"].iloc[rows].astype("Int64").array, "n_words": count,
+                                    "target": target, "background": background, "first": numbers, "second": numbers, "times": 0})
+                open_keys, open_documents = keys[~seen], documents[~seen]
+                _, at, times = np.unique(mixed(open_keys + open_documents.astype(np.uint64) * _FACTOR), return_index=True, return_counts=True)
+                yield pd.DataFrame({ROW: numbers[open_documents[at]], "doc_id": pd.array([None] * len(at), dtype="Int64"), "n_words": 0,
+                                    "target": 0.0, "background": 0.0, "first": before[~seen][at].view(np.int64),
+                                    "second": words[~seen][at].view(np.int64), "times": times})
+
+    pieces = docs.select(F.monotonically_increasing_id().alias(ROW), "doc_id", "text").mapInPandas(
+        look_up, f"{ROW} long, doc_id long, n_words long, target double, background double, first long, second long, times long")
+    joined = pieces.join(losses.where(~frequent).drop("corpus"), ["first", "second"], "left")
+
+    def entropy(model: str) -> Column:
+        total = F.sum(F.col(model) + F.when(F.col("times") > 0, F.col("times") * F.col(f"{model}_loss")).otherwise(0.0))
+        return (total / F.greatest(F.sum("n_words"), F.lit(1))).alias(f"{model}_entropy")
+
+    return (joined.groupBy(ROW).agg(F.max("doc_id").alias("doc_id"), F.sum("n_words").alias("n_words"), entropy("target"), entropy("background"))
+            .drop(ROW).withColumn("difference", F.col("target_entropy") - F.col("background_entropy")))
 
 
 def document_lm_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -134,3 +134,26 @@ def test_lm_probabilities_follow_the_counts(spark):
     target = [3 / 8, 0.4 * 1 / 8]
     assert row["background_entropy"] == pytest.approx(-sum(map(math.log, background)) / 2)
     assert row["target_entropy"] == pytest.approx(-sum(map(math.log, target)) / 2)
+
+
+def test_lm_scores_use_every_word_and_pair_however_few_are_at_hand(spark):
+    rows = [(i, made_up_text(i, 40) + f" rare{i} word{i} rare{i} word{i}") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    pairs, words, total = defaultdict(int), defaultdict(int), 0
+    for _, text in rows:
+        found = text.lower().split()
+        total += len(found)
+        for before, word in zip([None, *found], found):
+            pairs[before, word] += 1
+            words[word] += 1
+
+    def entropy(text):
+        found = text.lower().split()
+        chances = [(words[w] + 1) / (total + len(words) + 1) for w in found]
+        chances[1:] = [0.4 * c + 0.6 * pairs[b, w] / words[b] for c, b, w in zip(chances[1:], found, found[1:])]
+        return -sum(map(math.log, chances)) / len(found)
+
+    for at_hand in (0, 50, 1_000_000):
+        scores = lm_scoring.entropy_differences(docs, docs.where("doc_id < 9"), at_hand).collect()
+        assert len(scores) == len(rows)
+        assert all(r["background_entropy"] == pytest.approx(entropy(rows[r["doc_id"]][1])) for r in scores)
