@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quizlake.operators import activity, difficulty, grading, lectures, quality, quantiles, students, topics
+from quizlake.operators import (activity, copying, difficulty, grading, learning, lecture_views, lectures, quality, quantiles, reach,
+                                students, topics)
 from quizlake.plans import reports
-from quizlake.sources.tables import Dataset, read_dataset, read_table, table_path
+from quizlake.session import new_work_folder
+from quizlake.sources.tables import Dataset, open_table, read_dataset, read_table
 
 
 def _graded(data: Dataset, *extra: str) -> DataFrame:
@@ -184,7 +186,7 @@ KEYED_TABLES = ["interactions", "students", "questions", "lectures"]
 
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:
     """Row and column counts of each loaded table."""
-    return quality.table_shape({name: spark.read.parquet(table_path(folder, name)) for name in LOADED_TABLES})
+    return quality.table_shape({name: open_table(spark, folder, name) for name in LOADED_TABLES})
 
 
 def table_preview(spark: SparkSession, folder: str) -> DataFrame:
@@ -300,7 +302,7 @@ def accuracy_by_time_bucket(spark: SparkSession, folder: str) -> DataFrame:
 def question_time_median(spark: SparkSession, folder: str) -> DataFrame:
     """Exact median answer time per attempted question."""
     data = read_dataset(spark, folder)
-    return quantiles.question_time_median(_graded(data), data.questions)
+    return quantiles.question_time_median(_graded(data))
 
 
 def approx_question_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -366,3 +368,47 @@ def question_discrimination(spark: SparkSession, folder: str) -> DataFrame:
 
 __all__ = [name for name, value in list(globals().items())
            if callable(value) and not name.startswith("_") and getattr(value, "__module__", "") == __name__]
+
+
+def attempts_with_last_lecture(spark: SparkSession, folder: str) -> DataFrame:
+    """Each graded attempt beside the last lecture its student had watched before it."""
+    data = read_dataset(spark, folder)
+    return lecture_views.attempts_with_last_lecture(_graded(data), data.lectures, read_table(spark, folder, "lecture_views"))
+
+
+def lecture_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per lecture: views, viewers, those who came back, and attempts made while it was playing."""
+    data = read_dataset(spark, folder)
+    return lecture_views.lecture_engagement(data.interactions, data.lectures, read_table(spark, folder, "lecture_views"))
+
+
+def forgetting_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """How often a question answered right is answered right again, by days since."""
+    return learning.forgetting_curve(_graded(read_dataset(spark, folder)))
+
+
+def fatigue_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Percent correct by questions answered in the hour before."""
+    return learning.fatigue_curve(_graded(read_dataset(spark, folder)))
+
+
+def student_part_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Each student's percent correct in the seven exam parts side by side."""
+    return learning.student_part_profile(_graded(read_dataset(spark, folder), "part"))
+
+
+def weekly_student_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each student's progress week by week."""
+    return learning.weekly_student_digest(_graded(read_dataset(spark, folder)), read_table(spark, folder, "lecture_views"))
+
+
+def copied_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of students who gave the same wrong answers within five minutes."""
+    return copying.copied_answers(_graded(read_dataset(spark, folder)))
+
+
+def question_reach_by_period(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Estimated students each question reached in a month and in the year up to it; ``store`` keeps the monthly summaries."""
+    store = store or new_work_folder(spark, "question-reach")
+    reach.monthly_summaries(read_table(spark, folder, "interactions")).write.mode("overwrite").parquet(store)
+    return reach.question_reach(spark.read.parquet(store))

@@ -11,11 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from quizlake.operators import quality
-from quizlake.plans import dashboards, ingest, load
+from quizlake.plans import dashboards, erasure, ingest, load
 from quizlake.session import new_work_folder
 from quizlake.sources import logs
 from quizlake.sources.combined_log import read_combined_log, write_combined_log
-from quizlake.sources.storage import stored_or_none
+from quizlake.sources.json_events import read_json_attempts
 from quizlake.sources.tables import read_dataset, read_table
 
 
@@ -84,10 +84,7 @@ def merge_new_attempts(spark: SparkSession, folder: str, store: str | None = Non
     """
     log_files, log_lines = _delivery(spark, folder)
     store = store or new_work_folder(spark, "merge")
-    interactions = read_table(spark, folder, "interactions")
-    appended = stored_or_none(spark, os.path.join(store, "interactions"), interactions.schema)
-    if appended is not None:
-        interactions = interactions.unionByName(appended.select(*interactions.columns))
+    interactions = ingest.with_appended(read_table(spark, folder, "interactions"), store)
     return ingest.append_attempts(ingest.merge_new_attempts(log_files, log_lines, interactions, store), store)
 
 
@@ -101,12 +98,19 @@ def update_dashboards(spark: SparkSession, folder: str, store: str | None = None
 
 
 def refresh_question_stats(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Question statistics updated with newly delivered attempts; ``store`` keeps the sums for later runs."""
+    """Question statistics updated with newly delivered attempts.
+
+    ``store`` keeps the sums and the attempts they count for later runs, so a
+    delivery that grows is counted once.
+    """
     data = read_dataset(spark, folder)
     log_files, log_lines = _delivery(spark, folder)
     store = store or new_work_folder(spark, "refresh")
-    new_rows = ingest.merge_new_attempts(log_files, log_lines, data.interactions, store)
-    return ingest.refresh_question_stats(data.interactions, data.questions, new_rows, store)
+    counted = os.path.join(store, "counted")
+    new_rows = ingest.merge_new_attempts(log_files, log_lines, ingest.with_appended(data.interactions, counted), store)
+    stats = ingest.refresh_question_stats(data.interactions, data.questions, new_rows, store)
+    ingest.append_attempts(new_rows, counted)
+    return stats
 
 
 def merge_student_registry(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,3 +153,24 @@ def write_tables(spark: SparkSession, folder: str) -> DataFrame:
     tables = {"interactions": data.interactions, "students": data.students,
               "questions": data.questions, "lectures": data.lectures}
     return load.write_tables(tables, new_work_folder(spark, "tables"))
+
+
+def conform_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All delivered log lines in the stored layout, damaged ones with what is usable of them."""
+    out = new_work_folder(spark, "conformed")
+    logs.conform_log_lines(read_table(spark, folder, "log_lines")).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def load_json_attempts(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a folder of JSON events into one typed attempt log."""
+    out = new_work_folder(spark, "json-attempts")
+    read_json_attempts(spark, folder).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def erase_unregistered_students(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Remove students who are not in the registry from the stored logs and statistics; what was removed of each."""
+    data = read_dataset(spark, folder)
+    return erasure.erase_unregistered_students(data.students, data.interactions, read_table(spark, folder, "lecture_views"), data.questions,
+                                               store or new_work_folder(spark, "erasure"))

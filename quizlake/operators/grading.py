@@ -65,15 +65,3 @@ def with_question_averages(graded: DataFrame, stats: DataFrame, questions: DataF
         "interaction_id", "user_id", "question_id", "user_answer", "correct_answer", "elapsed_time",
         "average_time_taken_on_this_q", "average_correctness_of_this_q",
     )
-
-
-def with_question_time(graded: DataFrame, stats: DataFrame, questions: DataFrame) -> DataFrame:
-    """Graded attempts with ``average_time_taken_on_this_q`` (seconds, over all students)."""
-    averages = stats.select("question_id", F.col("average_time_taken").alias("average_time_taken_on_this_q"))
-    return graded.join(bounded_broadcast(averages, questions), "question_id", "inner")
-
-
-def with_question_correctness(graded: DataFrame, stats: DataFrame, questions: DataFrame) -> DataFrame:
-    """Graded attempts with ``average_correctness_of_this_q`` (percent, over all students)."""
-    averages = stats.select("question_id", F.col("average_correctness").alias("average_correctness_of_this_q"))
-    return graded.join(bounded_broadcast(averages, questions), "question_id", "inner")

@@ -1,10 +1,8 @@
 """Answer-time medians and quantiles, distinct-student estimates.
 
-The exact median does not gather a question's times into one task (a
-popular question holds a large share of all attempts).  Times are first
-counted per (question, value), then the ordered running count is computed
-over range partitions, and each question's middle ranks are located from it.
-The approximate versions use mergeable sketches with partial aggregation.
+Times are first counted per question and value, so that the exact median of a
+popular question is taken over its few different times.  The approximate
+versions use mergeable sketches with partial aggregation.
 """
 
 from __future__ import annotations
@@ -12,33 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quizlake.operators.broadcast import bounded_broadcast
-from quizlake.operators.sequence import prefix_sums
-
 APPROX_ACCURACY = 10_000  # relative rank error of percentile_approx is 1 / APPROX_ACCURACY
 DISTINCT_RSD = 0.01
 
 
-def question_time_median(graded: DataFrame, questions: DataFrame) -> DataFrame:
+def question_time_median(graded: DataFrame) -> DataFrame:
     """Exact median answer time in seconds per question with a known time (mean of the middle two if even)."""
-    values = (graded.where(F.col("elapsed_time").isNotNull())
-              .groupBy("question_id", "elapsed_time").agg(F.count(F.lit(1)).alias("_w")))
-    ordered = prefix_sums(values, ["question_id", "elapsed_time"], "_w")
-    spans = ordered.groupBy("question_id").agg(
-        F.min("before").alias("_start"), F.sum("_w").alias("timed_attempts"))
-    ranked = ordered.join(bounded_broadcast(spans, questions), "question_id").select(
-        "question_id", "elapsed_time", "timed_attempts",
-        (F.col("before") - F.col("_start") + 1).alias("_lo"),
-        (F.col("before") - F.col("_start") + F.col("_w")).alias("_hi"))
-    k1 = F.floor((F.col("timed_attempts") + 1) / 2)
-    k2 = F.floor(F.col("timed_attempts") / 2) + 1
-    middle = ranked.where(((F.col("_lo") <= k1) & (k1 <= F.col("_hi"))) | ((F.col("_lo") <= k2) & (k2 <= F.col("_hi"))))
-    lower = F.max(F.when((F.col("_lo") <= k1) & (k1 <= F.col("_hi")), F.col("elapsed_time")))
-    upper = F.max(F.when((F.col("_lo") <= k2) & (k2 <= F.col("_hi")), F.col("elapsed_time")))
-    per_question = middle.groupBy("question_id").agg(
-        F.first("timed_attempts").alias("timed_attempts"), lower.cast("long").alias("_a"), upper.cast("long").alias("_b"))
-    return per_question.select("question_id", "timed_attempts",
-                               ((F.col("_a") + F.col("_b")) / F.lit(2000.0)).alias("median_seconds"))
+    times = graded.where(F.col("elapsed_time").isNotNull()).groupBy("question_id", "elapsed_time").agg(F.count(F.lit(1)).alias("n"))
+    return times.groupBy("question_id").agg(F.sum("n").alias("timed_attempts"),
+                                            (F.percentile("elapsed_time", 0.5, F.col("n")) / 1000).alias("median_seconds"))
 
 
 def approx_question_time_quantiles(graded: DataFrame, accuracy: int = APPROX_ACCURACY) -> DataFrame:

@@ -10,47 +10,30 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from quizlake.schemas import SCHEMAS
 
 
-def table_path(folder: str, name: str) -> str:
-    """Path of a stored table: ``<folder>/<name>.parquet`` if present, else ``<folder>/<name>``."""
-    path = os.path.join(folder, f"{name}.parquet")
-    if folder.startswith(("s3", "gs:", "abfs", "hdfs")) or os.path.exists(path):
-        return path
-    return os.path.join(folder, name)
+def open_table(spark: SparkSession, folder: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """Scan ``<folder>/<name>.parquet``, or ``<folder>/<name>`` if there is none, with ``schema`` or the stored one.
 
-
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan one stored table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-
-
-def read_catalog(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a question or lecture catalog delivered as CSV with a header, with its declared schema.
-
-    Columns bind by position; a header naming them differently is an error
-    rather than a silent shift.
+    Spark finds out which of them exists, so the folder may be on any storage that Spark reads.
     """
-    return (spark.read.schema(SCHEMAS[table]).option("header", True).option("enforceSchema", False)
-            .option("mode", "FAILFAST").csv(path))
-
-
-# Columns each analysis reads, per table; the stored order is the schema's.
-ANALYSIS_COLUMNS = {
-    "interactions": ["user_id", "question_id", "user_answer", "elapsed_time"],
-    "questions": ["question_id", "correct_answer", "tags"],
-    "lectures": ["lecture_id", "tags", "video_length"],
-    "students": ["student_id"],
-}
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(os.path.join(folder, f"{name}.parquet"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return reader.parquet(os.path.join(folder, name))
 
 
-def project_columns(df: DataFrame, table: str, view: str = "stored") -> DataFrame:
-    """The stored column order of ``table`` (``view='stored'``) or the subset the reports read (``'analysis'``)."""
-    columns = SCHEMAS[table].fieldNames() if view == "stored" else ANALYSIS_COLUMNS[table]
-    return df.select(*columns)
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Scan one stored table with its declared schema."""
+    return open_table(spark, folder, name, SCHEMAS[name])
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ["interactions", "questions", "lectures", "students", "log_files", "log_lines", "loaded_files"]
+TABLES = ["interactions", "questions", "lectures", "students", "log_files", "log_lines", "loaded_files", "lecture_views"]
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -8,8 +8,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from quizlake.jobs import batch
-from quizlake.operators import grading
-from quizlake.sources.tables import read_dataset
+from quizlake.operators import grading, reach
+from quizlake.sources.tables import read_dataset, read_table
+from tests.compare import duckdb_rows
 
 
 def test_quantile_ranks_within_one_percent(spark, small):
@@ -37,3 +38,30 @@ def test_distinct_students_within_five_percent(spark, small):
         assert row.attempts == attempts
         limit = 1 if students < 20 else 0.05 * students
         assert abs(row.approx_students - students) <= limit
+
+
+def test_question_reach_is_close_for_months_and_years(spark, small):
+    rows = batch.question_reach_by_period(spark, small).collect()
+    exact = duckdb_rows(small, """
+        WITH d AS (SELECT DISTINCT question_id, date_trunc('month', epoch_ms(timestamp)) AS m, user_id FROM interactions),
+             k AS (SELECT DISTINCT question_id, m FROM d)
+        SELECT k.question_id, strftime(k.m, '%Y-%m'), count(DISTINCT d.user_id) FILTER (WHERE d.m = k.m), count(DISTINCT d.user_id)
+        FROM k JOIN d ON d.question_id = k.question_id AND d.m BETWEEN k.m - INTERVAL 11 MONTH AND k.m GROUP BY ALL""")[1]
+    exact = {(question, month): counts for question, month, *counts in exact}
+    assert len(rows) == len(exact)
+    errors = []
+    for row in rows:
+        for estimate, count in zip((row.month_students, row.year_students), exact[row.question_id, row.month]):
+            if count < 20:
+                assert abs(estimate - count) <= 1
+            else:
+                errors.append(abs(estimate - count) / count)
+    assert max(errors) < 0.1 and sum(e > 0.05 for e in errors) <= len(errors) / 100
+
+
+def test_any_range_of_months_comes_from_the_summaries(spark, small):
+    attempts = read_table(spark, small, "interactions")
+    found = reach.students_reached(reach.monthly_summaries(attempts), "2017-01", "2019-12").where("question_id = 'q47'").first()
+    hot = attempts.where("question_id = 'q47' and timestamp >= 1483228800000")
+    assert found.attempts == hot.count()
+    assert abs(found.students / hot.select("user_id").distinct().count() - 1) < 0.05

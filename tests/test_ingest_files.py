@@ -8,13 +8,13 @@ from dataclasses import replace
 
 import pytest
 
-from quizlake.jobs import loading
+from quizlake.jobs import batch, loading, streams
 from quizlake.plans import ingest, reports
 from quizlake.schemas import QUESTIONS
 from quizlake.sources import logs
 from quizlake.sources.combined_log import read_combined_log
 from quizlake.sources.storage import read_stored_table, write_table
-from quizlake.sources.tables import read_dataset
+from quizlake.sources.tables import read_dataset, read_table
 
 ATTEMPTS = ("interaction_id long, user_id long, timestamp long, solving_id int, question_id string, "
             "user_answer string, elapsed_time int")
@@ -199,3 +199,24 @@ def test_dashboards_take_a_delivery_once(spark, smallest, tmp_path):
         assert (row["previous_correctness"] is None) == (row["total_questions_solved"] == row["new_attempts"])
     assert loading.update_dashboards(spark, smallest, store).count() == 0
     assert spark.read.parquet(f"{store}/student_report").count() == len(expected)
+
+
+def test_refreshed_statistics_count_a_growing_delivery_once(spark, smallest, tmp_path):
+    half, store = str(tmp_path / "half"), str(tmp_path / "store")
+    for name in ("interactions", "questions", "lectures", "students", "log_files", "log_lines"):
+        table = read_table(spark, smallest, name)
+        (table.where("crc32(file_name) % 2 = 0") if name.startswith("log_") else table).write.parquet(f"{half}/{name}")
+
+    def total(stats):
+        return sorted(map(tuple, stats.collect()))
+
+    part = total(loading.refresh_question_stats(spark, half, store))
+    assert total(loading.refresh_question_stats(spark, half, store)) == part
+    whole = total(loading.refresh_question_stats(spark, smallest, store))
+    assert whole == total(loading.refresh_question_stats(spark, smallest)) != part
+
+
+def test_tables_open_on_any_storage_that_spark_reads(spark, smallest):
+    url = f"file://{smallest}"
+    assert read_table(spark, url, "questions").count() == read_table(spark, smallest, "questions").count()
+    assert streams.stream_student_scores(spark, url).count() == batch.student_scores(spark, smallest).count()

@@ -1,52 +1,48 @@
-"""Catalog reading, schema coercion, projections, filters and log union."""
+"""Conforming damaged log lines, erasing students, and filters of the reports."""
 
 from __future__ import annotations
 
-import os
-import tempfile
-
-import pytest
-
 from quizlake.operators import grading, lectures, students
+from quizlake.plans.erasure import erase_unregistered_students
+from quizlake.schemas import LOG_LINES
 from quizlake.sources import logs
-from quizlake.sources.storage import conform_schema
-from quizlake.sources.tables import project_columns, read_catalog
+from quizlake.sources.tables import read_dataset, read_table
 from tests.golden import golden_dataset
 
 
-def test_read_catalog_and_reject_renamed_header(spark):
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    good = os.path.join(folder, "lectures.csv")
-    with open(good, "w") as handle:
-        handle.write("lecture_id,part,tags,video_length,deployed_at\nl1,1,10,1000,5\nl2,-1,-1,-1,-1\n")
-    rows = read_catalog(spark, good, "lectures").collect()
-    assert [tuple(r) for r in rows] == [("l1", 1, "10", 1000, 5), ("l2", -1, "-1", -1, -1)]
-    bad = os.path.join(folder, "renamed.csv")
-    with open(bad, "w") as handle:
-        handle.write("lecture_id,tags,part,video_length,deployed_at\nl1,10,1,1000,5\n")
-    with pytest.raises(Exception):
-        read_catalog(spark, bad, "lectures").collect()
-
-
-def test_conform_schema_reports_each_problem(spark):
-    # made-up raw rows: a non-numeric part and an over-wide answer key
-    raw = spark.createDataFrame([("q1", "b", None, "a", "1", "1;2", "7"), ("q2", "b", None, "ab", "x", "2", "8")],
-                                "question_id string, bundle_id string, explanation_id string, correct_answer string, "
-                                "part string, tags string, deployed_at string")
-    rows = {r.question_id: r for r in conform_schema(raw, "questions").collect()}
-    assert rows["q1"].errors == [] and rows["q1"].part == 1 and rows["q1"].deployed_at == 7
-    assert rows["q2"].part is None and set(rows["q2"].errors) == {"part:type", "correct_answer:width"}
-
-
-def test_projections_filters_and_union(spark):
+def test_damaged_lines_keep_what_is_usable(spark):
+    # made-up log files: other column orders, missing and unknown columns, values of the wrong type
+    files = {"u7.csv": ["question_id,extra,timestamp,user_answer\r", "q1,x,5,a\r", "q2,x,5.0,ab", "q3", ",,9,b,more", "\r", ""],
+             "x-u08.csv": ["timestamp,elapsed_time,solving_id", "-3,12.0,2147483648", "99999999999999999999,1.5,1"],
+             "u9.CSV": ["timestamp", "1"], "none.csv": ["timestamp", "1"]}
+    lines = spark.createDataFrame([(f, i, line) for f, text in files.items() for i, line in enumerate(text, 1)], LOG_LINES)
+    assert sorted(map(tuple, logs.conform_log_lines(lines).collect())) == [
+        ("u7.csv", 2, 7, 5, None, "q1", "a", None, []),
+        ("u7.csv", 3, 7, None, None, "q2", None, None, ["timestamp", "user_answer"]),
+        ("u7.csv", 4, 7, None, None, "q3", None, None, ["missing"]),
+        ("u7.csv", 5, 7, 9, None, None, "b", None, ["surplus"]),
+        ("x-u08.csv", 2, 8, -3, None, None, None, 12, ["solving_id"]),
+        ("x-u08.csv", 3, 8, None, 1, None, None, None, ["elapsed_time", "timestamp"])]
+
+
+def test_erasing_a_second_time_changes_nothing(spark, small, tmp_path):
+    data, views = read_dataset(spark, small), read_table(spark, small, "lecture_views")
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    removed = erase_unregistered_students(data.students, data.interactions, views, data.questions, first)
+    left, left_views = spark.read.parquet(f"{first}/interactions"), spark.read.parquet(f"{first}/lecture_views")
+    totals = removed.groupBy().sum("attempts_removed", "views_removed").first()
+    assert (data.interactions.count() - left.count(), views.count() - left_views.count()) == tuple(totals) > (0, 0)
+    assert left.exceptAll(data.interactions).isEmpty() and left.join(data.students, left.user_id == data.students.student_id, "left_anti").isEmpty()
+    stats = grading.question_stats(grading.graded_attempts(left, data.questions))
+    assert stats.exceptAll(spark.read.parquet(f"{first}/question_stats")).isEmpty()
+    assert erase_unregistered_students(data.students, left, left_views, data.questions, second).isEmpty()
+    assert spark.read.parquet(f"{second}/interactions").exceptAll(left).isEmpty() and spark.read.parquet(f"{second}/interactions").count() == left.count()
+
+
+def test_filters(spark):
     data = golden_dataset(spark)
-    assert project_columns(data.interactions, "interactions", "analysis").columns == [
-        "user_id", "question_id", "user_answer", "elapsed_time"]
     graded = grading.graded_attempts(data.interactions, data.questions)
     assert students.student_attempts(graded, 1).count() == 4
     assert students.correct_attempts(graded).count() == 6
     covered = lectures.covered_lectures(data.lectures, data.questions)
     assert lectures.lecture_lookup(covered, "l5").count() == 0 and lectures.lecture_lookup(covered, "l1").count() == 1
-    a = spark.createDataFrame([("f", 1, "x")], "file_name string, line_no int, line string")
-    b = spark.createDataFrame([("g", 2)], "file_name string, line_no int")
-    assert sorted(tuple(r) for r in logs.combine_logs(a, b, a).collect()) == [("f", 1, "x"), ("f", 1, "x"), ("g", 2, None)]
