@@ -6,6 +6,9 @@ others appear as named users, and system turns stay as they are.
 
 Long dialogues come in blocks of consecutive turns, so no row grows without
 bound; the blocks of one rendering joined in order are the whole dialogue.
+
+Only this module writes marks such as ``<|assistant|>``: in texts and names a
+backslash parts their signs, so that nobody can forge a turn.
 """
 
 from __future__ import annotations
@@ -20,9 +23,19 @@ UNNAMED = "unknown"
 TURNS_PER_BLOCK = 256
 
 
+def _plain_text(text: Column) -> Column:
+    """A text in which no mark can begin: ``<|`` becomes ``<\\|``."""
+    return F.replace(text, F.lit("<|"), F.lit("<\\|"))
+
+
+def _plain_name(name: Column) -> Column:
+    """A name that can neither begin a mark nor end the one it stands in."""
+    return F.regexp_replace(name, r"([<|>])", r"\\$1")
+
+
 def _header(role: Column, speaker: Column) -> Column:
     return F.concat(F.lit("<|"), F.when(role == speaker, F.lit("assistant")).when(role == SYSTEM, F.lit(SYSTEM))
-                    .otherwise(F.concat(F.lit("user name="), role)), F.lit("|>\n"))
+                    .otherwise(F.concat(F.lit("user name="), _plain_name(role))), F.lit("|>\n"))
 
 
 def rotate_perspectives(turns: DataFrame, turns_per_block: int = TURNS_PER_BLOCK) -> DataFrame:
@@ -40,7 +53,7 @@ def rotate_perspectives(turns: DataFrame, turns_per_block: int = TURNS_PER_BLOCK
     blocks = filled.groupBy("conv_id", "block").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
     seen = blocks.join(speakers, blocks["conv_id"].eqNullSafe(speakers["conv_id"])).drop(speakers["conv_id"])
     parts = F.transform("turns", lambda t: F.struct(
-        _header(t["role"], F.col("speaker")).alias("header"), F.concat(t["text"], F.lit("<|end|>\n")).alias("body"),
+        _header(t["role"], F.col("speaker")).alias("header"), F.concat(_plain_text(t["text"]), F.lit("<|end|>\n")).alias("body"),
         (t["role"] == F.col("speaker")).alias("own")))
     rendered = seen.select("conv_id", "speaker", "block", parts.alias("parts"))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
