@@ -77,8 +77,9 @@ def propagate(nodes: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> D
     for _ in range(rounds):
         counts = state.where("_part is not null").groupBy("_part", "shard").agg(F.count(F.lit(1)).alias("n"))
         homes = counts.groupBy("_part").agg(F.max_by("shard", F.struct("n", F.xxhash64("_part", "shard"))).alias("home"))
-        wishes = stored(state.join(homes, "_part", "left").withColumn(
-            "home", F.when(F.col("home") != F.col("shard"), F.col("home")).when(F.col("_part").isNull(), F.lit(-1))), "wishes")
+        linked = state.join(homes, "_part").withColumn("home", F.when(F.col("home") != F.col("shard"), F.col("home")))
+        unlinked = state.where("_part is null").withColumn("home", F.lit(-1))  # they would all meet in one task of the join
+        wishes = stored(linked.unionByName(unlinked), "wishes")
         # at most one row per pair of shards
         totals = {(r["shard"], r["home"]): r["n"] for r in
                   wishes.where("home is not null").groupBy("shard", "home").agg(F.count(F.lit(1)).alias("n")).collect()}
