@@ -10,10 +10,10 @@ marked as uncertain.
 from __future__ import annotations
 
 import random
-import re
 from collections.abc import Iterator
 
 import pandas as pd
+import regex
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,22 +21,30 @@ from pyspark.sql import functions as F
 from quizlake.llm.tables import held_out, read_corpus
 
 UNKNOWN = "und"
-# Bytes of words per language, documents they are taken from, and characters taken of each such document.
+# Bytes of words per language, documents they are taken from, and words drawn from each such document's whole text.
 DICTIONARY_BYTES = 100_000
 SAMPLE_DOCUMENTS = 300
-SAMPLE_CHARACTERS = 3_000
+SAMPLE_WORDS = 500
 COMPRESSION_LEVEL = 6
 # Relative gain over the runner-up below which a prediction is uncertain.
 NARROW_MARGIN = 0.01
 
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = regex.compile(r"\p{L}+")
+
+
+def _drawn_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Words from all over each text, drawn the same way each time."""
+    for batch in batches:
+        found = [_WORD.findall(text.lower()) for text in batch["text"]]
+        drawn = [words if len(words) <= SAMPLE_WORDS else random.Random(len(words)).sample(words, SAMPLE_WORDS) for words in found]
+        yield batch[["doc_id", "lang"]].astype({"doc_id": "Int64"}).assign(words=[" ".join(words) for words in drawn])
 
 
 def learn_dictionaries(docs: DataFrame) -> dict[str, bytes]:
     """Words of each ``lang`` in ``docs``, most frequent language first.
 
-    About SAMPLE_DOCUMENTS per language, chosen by a hash of their id, are
-    brought to the driver; their number does not grow with the table.
+    About SAMPLE_DOCUMENTS per language are chosen by a hash of their id, and a
+    bounded number of their words is brought to the driver.
     """
     usable = docs.where("lang is not null and text is not null")
     counts = {row["lang"]: row["count"] for row in usable.groupBy("lang").count().collect()}
@@ -46,9 +54,9 @@ def learn_dictionaries(docs: DataFrame) -> dict[str, bytes]:
     for lang in languages:
         chosen = chosen | (F.col("lang") == lang) & (chance < SAMPLE_DOCUMENTS / counts[lang])
     words: dict[str, list[str]] = {lang: [] for lang in languages}
-    sample = usable.where(chosen).select("doc_id", "lang", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
-    for row in sorted(sample.collect(), key=lambda r: (r["doc_id"] is None, r["doc_id"], r["text"])):
-        words[row["lang"]] += _WORD.findall(row["text"].lower())
+    sample = usable.where(chosen).select("doc_id", "lang", "text").mapInPandas(_drawn_words, "doc_id long, lang string, words string")
+    for row in sorted(sample.collect(), key=lambda r: (r["doc_id"] is None, r["doc_id"], r["words"])):
+        words[row["lang"]] += row["words"].split()
     for found in words.values():
         random.Random(1).shuffle(found)
     return {lang: " ".join(found).encode()[:DICTIONARY_BYTES] for lang, found in words.items() if found}

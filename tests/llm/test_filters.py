@@ -157,3 +157,14 @@ def test_lm_scores_use_every_word_and_pair_however_few_are_at_hand(spark):
         scores = lm_scoring.entropy_differences(docs, docs.where("doc_id < 9"), at_hand).collect()
         assert len(scores) == len(rows)
         assert all(r["background_entropy"] == pytest.approx(entropy(rows[r["doc_id"]][1])) for r in scores)
+
+
+def test_languages_are_learned_from_whole_texts(spark):
+    # invented languages whose own words only come after a long beginning that both share
+    shared = " ".join(made_up_text(1, 1) for _ in range(1_500))
+    late = {"xa": ["zufo", "wexil", "qorba"], "xb": ["hidde", "jamont", "pulsk"]}
+    rows = [(i, f"{shared} " + " ".join(random.Random(i).choices(words, k=1_500)), lang) for i, (lang, words) in enumerate(sorted(late.items()) * 20)]
+    known = language.learn_dictionaries(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    texts = {1: "zufo qorba wexil zufo wexil", 2: "pulsk hidde jamont pulsk hidde", 3: "½ ② 12", 4: "_ !", 5: None}
+    found = language.predict_languages(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), known).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in found} == {1: "xa", 2: "xb", 3: "und", 4: "und", 5: "und"}
