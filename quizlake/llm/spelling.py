@@ -22,6 +22,7 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ FORM_FACTOR = 10
 # Words compared at once; files with more are divided.
 WORDS_PER_FILE = 1024
 # Different words a task counts before it hands them on.
-COUNTED_WORDS = 500_000
+COUNTED_WORDS = 100_000
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _FILE = ["short", "begin", "end", "before", "after"]
@@ -48,19 +49,22 @@ def word_counts(docs: DataFrame, least_letters: int = LEAST_LETTERS, least_count
     Words are runs of Latin letters with A to Z in lower case; a null text has none.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
+
+        def counted() -> pa.RecordBatch:
+            return pa.record_batch([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+
         for batch in batches:
-            for text in batch["text"]:
-                if text:
-                    plain = text.encode("utf-8", "replace").translate(_LOWER).decode()
-                    counts.update([w for w in WORD.findall(plain) if len(w) >= least_letters])
-                    if len(counts) > COUNTED_WORDS:
-                        yield pd.DataFrame(counts.items(), columns=["word", "n"])
-                        counts.clear()
-        yield pd.DataFrame(counts.items(), columns=["word", "n"])
-
-    return (docs.select("text").mapInPandas(count, "word string, n long")
+            for text in batch["text"]:  # one text at a time becomes a Python string
+                plain = (text.as_py() or "").encode("utf-8", "replace").translate(_LOWER).decode()
+                counts.update([w for w in WORD.findall(plain) if len(w) >= least_letters])
+                if len(counts) > COUNTED_WORDS:
+                    yield counted()
+                    counts.clear()
+        yield counted()
+
+    return (docs.select("text").mapInArrow(count, "word string, n long")
             .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count))
 
 
