@@ -3,9 +3,9 @@
 Each student's first view of a lecture splits that student's attempts on the
 lecture's topic into those before and those from then on.  Students who never
 watched a lecture say nothing about it.  Views are reduced to one row per
-student and lecture, and attempts to counts per student, topic and time, before
-both are joined, so neither repeated views nor a lecture watched by nearly
-everyone makes the join larger or uneven.
+student and lecture before they are joined with the student's attempts, so
+neither repeated views nor a lecture watched by nearly everyone makes the join
+larger or uneven.
 """
 
 from __future__ import annotations
@@ -44,17 +44,16 @@ def lecture_effectiveness(graded: DataFrame, questions: DataFrame, lectures: Dat
     topics = questions.select("question_id", F.explode(distinct_topic_tags("tags")).alias("tag")).join(
         bounded_broadcast(lectures.select(F.col("tags").alias("tag")).distinct(), lectures), "tag", "left_semi")
     answers = (graded.select("user_id", "question_id", "timestamp", "is_correct")
-               .join(bounded_broadcast(topics, questions), "question_id")
-               .groupBy("user_id", "tag", "timestamp").agg(F.count(F.lit(1)).alias("n"), F.sum("is_correct").alias("k")))
+               .join(bounded_broadcast(topics, questions), "question_id"))
     before, after = F.col("timestamp") < F.col("watched_at"), F.col("timestamp") >= F.col("watched_at")
 
-    def total(when: Column, count: str) -> Column:
-        return F.sum(F.when(when, F.col(count)).otherwise(0))
+    def total(when: Column, correct: bool) -> Column:
+        return F.sum(F.when(when, F.col("is_correct") if correct else F.lit(1)).otherwise(0))
 
     per_student = (first_views(views, lectures).join(answers, ["user_id", "tag"], "left")
                    .groupBy("lecture_id", "tag", "user_id")
-                   .agg(total(before, "n").alias("n_before"), total(before, "k").alias("k_before"),
-                        total(after, "n").alias("n_after"), total(after, "k").alias("k_after")))
+                   .agg(total(before, False).alias("n_before"), total(before, True).alias("k_before"),
+                        total(after, False).alias("n_after"), total(after, True).alias("k_after")))
     change = percent("k_after", "n_after") - percent("k_before", "n_before")  # NULL without attempts on both sides
     return per_student.groupBy("lecture_id", "tag").agg(
         F.count(F.lit(1)).alias("viewers"),
