@@ -9,8 +9,10 @@ from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from quizlake.llm import language, lm_scoring, quality, toxicity
+from quizlake.llm.bpe import default_tokenizer_path
 from quizlake.llm.tables import held_out, read_corpus
 from tests.llm.conftest import made_up_text
 
@@ -120,37 +122,42 @@ def test_lm_scores_tell_good_documents_apart(spark, small, odd_documents, no_doc
     scores = lm_scoring.document_lm_scores(spark, small).join(labels, "doc_id").where(held_out())
     mean = {r["quality"]: r["d"] for r in scores.groupBy("quality").agg(F.avg("difference").alias("d")).collect()}
     assert mean[1] < mean[0]
-    odd = {(r["doc_id"], r["n_words"]): r["difference"] for r in
+    odd = {r["doc_id"]: (r["n_tokens"], r["difference"]) for r in
            lm_scoring.entropy_differences(odd_documents, odd_documents.where("doc_id = 5")).collect()}
-    assert odd[1, 0] == odd[2, 0] == 0 and odd[5, 80] < 0
+    assert odd[1] == odd[2] == odd[3] == (0, 0) and odd[5][0] > 80 and odd[5][1] < 0
     assert lm_scoring.entropy_differences(no_documents, no_documents).count() == 0
 
 
 def test_lm_probabilities_follow_the_counts(spark):
     docs = spark.createDataFrame([(1, "a b a b"), (2, "a c")], "doc_id long, text string")
     row = {r["doc_id"]: r for r in lm_scoring.entropy_differences(docs, docs.where("doc_id = 1")).collect()}[2]
-    # corpus: a 3, b 2, c 1, pairs ab 2, ba 1, ac 1; target: a 2, b 2, ab 2, ba 1; one more word stands for all others
+    # corpus: a 3, b 2, c 1, pairs ab 2, ba 1, ac 1; target: a 2, b 2, ab 2, ba 1; one more token stands for all others
     background = [4 / 10, 0.4 * 2 / 10 + 0.6 * 1 / 3]
     target = [3 / 8, 0.4 * 1 / 8]
     assert row["background_entropy"] == pytest.approx(-sum(map(math.log, background)) / 2)
     assert row["target_entropy"] == pytest.approx(-sum(map(math.log, target)) / 2)
 
 
-def test_lm_scores_use_every_word_and_pair_however_few_are_at_hand(spark):
+def test_lm_scores_use_every_token_and_pair_however_few_are_at_hand(spark):
+    tokenizer = Tokenizer.from_file(default_tokenizer_path())
+
+    def tokens_of(text):
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
     rows = [(i, made_up_text(i, 40) + f" rare{i} word{i} rare{i} word{i}") for i in range(30)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    pairs, words, total = defaultdict(int), defaultdict(int), 0
+    pairs, tokens, total = defaultdict(int), defaultdict(int), 0
     for _, text in rows:
-        found = text.lower().split()
+        found = tokens_of(text)
         total += len(found)
-        for before, word in zip([None, *found], found):
-            pairs[before, word] += 1
-            words[word] += 1
+        for before, token in zip([None, *found], found):
+            pairs[before, token] += 1
+            tokens[token] += 1
 
     def entropy(text):
-        found = text.lower().split()
-        chances = [(words[w] + 1) / (total + len(words) + 1) for w in found]
-        chances[1:] = [0.4 * c + 0.6 * pairs[b, w] / words[b] for c, b, w in zip(chances[1:], found, found[1:])]
+        found = tokens_of(text)
+        chances = [(tokens[t] + 1) / (total + len(tokens) + 1) for t in found]
+        chances[1:] = [0.4 * c + 0.6 * pairs[b, t] / tokens[b] for c, b, t in zip(chances[1:], found, found[1:])]
         return -sum(map(math.log, chances)) / len(found)
 
     for at_hand in (0, 50, 1_000_000):
