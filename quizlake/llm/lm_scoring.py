@@ -32,6 +32,8 @@ PAIRS_AT_HAND = 500_000
 PAIR_WEIGHT = 0.6
 # Stands before the first token of a document; no token has this id.
 START = 2**31 - 1
+# Target documents up to which their ids are sent to every task; beyond that the texts are shuffled once to mark them.
+MAX_BROADCAST_IDS = 1_000_000
 # Different pairs a counting task holds before it passes them on.
 _PAIRS_HELD = 1_000_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -121,8 +123,9 @@ def entropy_differences(docs: DataFrame, in_target: DataFrame, pairs_at_hand: in
     counted on; repeated ids do no harm.  Texts without tokens, null ones too,
     get zeros; an empty table gives an empty result.
     """
+    wanted = stored(in_target.select("doc_id").distinct().withColumn("in_target", F.lit(True)), "wanted")
     marked = docs.select("doc_id", "text").join(
-        in_target.select("doc_id").distinct().withColumn("in_target", F.lit(True)), "doc_id", "left"
+        F.broadcast(wanted) if wanted.count() <= MAX_BROADCAST_IDS else wanted, "doc_id", "left"
     ).select("text", F.coalesce("in_target", F.lit(False)).alias("in_target"))
     losses = pair_losses(marked, tokenizer_path)
     frequent, found = _frequent(losses, pairs_at_hand)
