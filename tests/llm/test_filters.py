@@ -175,3 +175,18 @@ def test_languages_are_learned_from_whole_texts(spark):
     texts = {1: "zufo qorba wexil zufo wexil", 2: "pulsk hidde jamont pulsk hidde", 3: "½ ② 12", 4: "_ !", 5: None}
     found = language.predict_languages(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), known).collect()
     assert {r["doc_id"]: r["lang_pred"] for r in found} == {1: "xa", 2: "xb", 3: "und", 4: "und", 5: "und"}
+
+
+def test_toxic_documents_are_dropped_and_all_others_stay_as_they_are(spark, odd_documents, no_documents, stored_table, tmp_path):
+    # the folder's labelled documents are made up; the toxic ones hold two invented insults each
+    labelled = [(i, made_up_text(i, 60), 0) for i in range(300)]
+    labelled += [(1_000 + i, f"{made_up_text(i, 50)} {' '.join(random.Random(i).sample(INSULTS, 2))}", 1) for i in range(80)]
+    table = spark.createDataFrame(labelled, "doc_id long, text string, toxic int")
+    stored_table(table.select("doc_id", "text"), "documents.parquet")
+    stored_table(table.select("doc_id", "toxic"), "labels.parquet")
+    insulting = odd_documents.where("doc_id = 6").withColumn("text", F.lit("you snarvik, you plimwit"))
+    docs = stored_table(odd_documents.union(insulting), "mixed")
+    left = toxicity.without_toxic(spark, docs, str(tmp_path))
+    assert left.columns == docs.columns
+    assert sorted(left.collect(), key=repr) == sorted(odd_documents.collect(), key=repr)
+    assert toxicity.without_toxic(spark, stored_table(no_documents, "none"), str(tmp_path)).count() == 0
