@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quizlake.functions.expressions import is_correct, mean_seconds, percent
 from quizlake.operators.broadcast import bounded_broadcast
-from quizlake.streaming.sinks import latest_per_key, write_batch
+from quizlake.streaming.sinks import latest_per_key, write_totals
 
 
 def _graded_stream(attempts: DataFrame, questions: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def start_question_stats(attempts: DataFrame, questions: DataFrame, sink: str, c
         F.count(F.lit(1)).alias("attempts"), F.sum("is_correct").cast("long").alias("correct_attempts"),
         F.count("elapsed_time").alias("timed_attempts"), F.sum(F.col("elapsed_time").cast("long")).alias("total_ms"))
     writer = (sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: write_batch(df, sink, batch_id)))
+              .foreachBatch(lambda df, batch_id: write_totals(df, sink, batch_id, ["question_id"])))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -51,7 +51,7 @@ def start_student_scores(attempts: DataFrame, questions: DataFrame, sink: str, c
     sums = _graded_stream(attempts, questions).groupBy(F.col("user_id").alias("student_id")).agg(
         F.count(F.lit(1)).alias("total_questions_solved"), F.sum("is_correct").cast("long").alias("correct"))
     writer = (sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: write_batch(df, sink, batch_id)))
+              .foreachBatch(lambda df, batch_id: write_totals(df, sink, batch_id, ["student_id"])))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

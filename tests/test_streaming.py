@@ -11,7 +11,7 @@ from quizlake.operators import grading, students
 from quizlake.schemas import INTERACTIONS, LOG_LINES
 from quizlake.sources import logs
 from quizlake.sources.tables import read_dataset, read_table
-from quizlake.streaming import activity, ingest, stats
+from quizlake.streaming import activity, ingest, sinks, stats
 
 
 def _split(df, parts: int, key: str, folder: str, name: str) -> list[str]:
@@ -86,3 +86,19 @@ def test_hourly_activity_closes_hours_and_drops_too_late_rows(spark):
     hours = {r.hour_start.timestamp() * 1000 // hour: r.attempts for r in activity.closed_hours(spark, sink).collect()}
     assert hours[0] == 2
     assert hours[100] == 1
+
+
+def test_running_totals_are_read_from_the_last_summary_on(spark, tmp_path):
+    sink, expected = str(tmp_path / "totals"), {}
+    for batch_id in range(9):
+        changed = {f"q{batch_id % 4}": batch_id, f"only{batch_id}": batch_id}
+        expected |= changed
+        rows = spark.createDataFrame(list(changed.items()), "question_id string, attempts long")
+        for _ in range(2):  # a batch repeated after a stop changes nothing
+            sinks.write_totals(rows, sink, batch_id, ["question_id"], per_summary=3)
+        found = sinks.latest_per_key(spark, sink, ["question_id"], per_summary=3)
+        assert dict(map(tuple, found.collect())) == expected
+    assert spark.read.parquet(sink).where("batch = 6").count() == 4 + 7
+    # what lies before the last complete summary is not read again
+    sinks.write_batch(spark.createDataFrame([("stray", 1)], "question_id string, attempts long"), sink, 2)
+    assert dict(map(tuple, sinks.latest_per_key(spark, sink, ["question_id"], per_summary=3).collect())) == expected
