@@ -6,6 +6,8 @@ import hashlib
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from quizlake.llm import exact_dedup, near_dedup
 from quizlake.llm.components import connected_components
 from tests.llm.conftest import made_up_text
@@ -28,6 +30,21 @@ def test_exact_copies(spark, odd_documents, no_documents, stored_table):
     assert exact_dedup.duplicate_groups(no_documents).count() == 0
 
 
+def test_runs_merge_over_several_rounds(spark, stored_table, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "MERGED_RUNS", 2)
+    monkeypatch.setattr(exact_dedup, "PIECE_TEXTS", 3)
+    draw = random.Random(5)
+    rows = [(i, f"text {min(draw.randrange(90), draw.randrange(90))}") for i in range(700)]
+    docs = stored_table(spark.createDataFrame(rows, "doc_id long, text string").repartition(11))
+    monkeypatch.setattr(exact_dedup, "digests", lambda docs, keep, original=exact_dedup.digests: original(docs, keep).withColumn(
+        "run", F.col("member.doc_id").cast("int") % 11))  # small files share a split, so the runs are dealt by hand
+    groups: dict[str, list] = {}
+    for i, text in rows:
+        groups.setdefault(text, []).append(i)
+    found = {(r["doc_id"], r["keep_id"], r["group_size"]) for r in exact_dedup.duplicate_groups(docs).collect()}
+    assert found == {(i, min(ids), len(ids)) for ids in groups.values() for i in ids}
+
+
 def _shingles(text):
     words = [w for w in SPACE.split(re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w]
     return {tuple(words[i:i + 5]) for i in range(len(words) - 4)} if len(words) >= 5 else {tuple(words)} if words else set()
