@@ -11,7 +11,7 @@ from quizlake.operators import grading, students
 from quizlake.schemas import INTERACTIONS, LOG_LINES
 from quizlake.sources import logs
 from quizlake.sources.tables import read_dataset, read_table
-from quizlake.streaming import activity, ingest, sinks, stats
+from quizlake.streaming import activity, distinct, ingest, sinks, stats
 
 
 def _split(df, parts: int, key: str, folder: str, name: str) -> list[str]:
@@ -102,3 +102,19 @@ def test_running_totals_are_read_from_the_last_summary_on(spark, tmp_path):
     # what lies before the last complete summary is not read again
     sinks.write_batch(spark.createDataFrame([("stray", 1)], "question_id string, attempts long"), sink, 2)
     assert dict(map(tuple, sinks.latest_per_key(spark, sink, ["question_id"], per_summary=3).collect())) == expected
+
+
+def test_attempts_delivered_again_after_a_restart_are_kept_once(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    watched, sink, checkpoint = (os.path.join(work, name) for name in ("incoming", "sink", "cp"))
+    # the second delivery repeats attempts under new ids and brings one made years before all others
+    deliveries = [[(1, 7, 9_000_000_000_000, 1, "q1", "a", 5), (2, 7, 9_000_000_000_000, 1, "q1", "a", 5), (3, 8, 9_000_000_000_000, None, "q1", None, None)],
+                  [(4, 7, 9_000_000_000_000, 1, "q1", "a", 5), (5, 8, 9_000_000_000_000, None, "q1", None, None), (6, 8, 1_000, 2, "q1", "b", 5)]]
+    for number, rows in enumerate(deliveries):
+        columns = "interaction_id long, user_id long, timestamp long, solving_id long, question_id string, user_answer string, elapsed_time long"
+        staged = os.path.join(work, f"delivery-{number}")
+        spark.createDataFrame(rows, columns).select(*[F.col(f.name).cast(f.dataType) for f in INTERACTIONS]).coalesce(1).write.parquet(staged)
+        _deliver(staged, watched)
+        distinct.start_distinct_attempts(spark.readStream.schema(INTERACTIONS).parquet(watched), sink, checkpoint).awaitTermination()
+    got = sorted((r["user_id"], r["timestamp"], r["user_answer"]) for r in distinct.stored_attempts(spark, sink).collect())
+    assert got == sorted([(7, 9_000_000_000_000, "a"), (8, 1_000, "b"), (8, 9_000_000_000_000, None)], key=lambda r: r[:2])
