@@ -21,8 +21,9 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 CONCENTRATION_STEPS = 4
-# A language and source with fewer usable documents takes the estimate of its language, or else of all documents.
-MIN_GROUP = 200
+# Documents with which the estimate of a language and source counts as much as that of its language, which in turn is
+# weighed against that of all documents in the same way.
+EVEN_GROUP = 200
 # Squared distance above which a document is an outlier, where half of the documents lie within 5.35
 # (the median of a chi-squared variable with six degrees of freedom).
 CUTOFF = 125.0
@@ -105,7 +106,7 @@ def _distance(n: int) -> Column:
 
 
 def outlier_distances(vectors: DataFrame, n: int) -> DataFrame:
-    """``distance`` of every row of ``group``, ``row``, ``x``, scaled so that half of each group lies within 5.35.
+    """``distance`` of every row of ``group``, ``level``, ``row``, ``x``, scaled so that half of each group lies within 5.35.
 
     The first half of a group is the one closest to its medians; each
     concentration step then re-estimates centre and covariance from the half
@@ -124,10 +125,10 @@ def outlier_distances(vectors: DataFrame, n: int) -> DataFrame:
         half = measured.groupBy("group").agg(F.percentile_approx("distance", 0.5, 1_000).alias("half"))
         if step == CONCENTRATION_STEPS:
             scale = F.lit(_MEDIAN_DISTANCE) / F.greatest("half", F.lit(1.0))
-            return measured.join(per_group(half), "group").select("group", "row", (F.col("distance") * scale).alias("distance"))
+            return measured.join(per_group(half), "group").select("group", "row", "level", (F.col("distance") * scale).alias("distance"))
         closest = measured.join(per_group(half), "group").where("distance <= half").select("group", "x")
         estimate = stored(_estimate(closest, n), "estimate")
-        measured = vectors.join(per_group(estimate), "group").select("group", "row", "x", _distance(n).alias("distance"))
+        measured = vectors.join(per_group(estimate), "group").select("group", "row", "level", "x", _distance(n).alias("distance"))
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
@@ -135,7 +136,9 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 
     A document fails the base rules with fewer than 50 words or when over half
     of its words lie in repeated three-word windows; null and empty texts
-    therefore fail.  The others are kept unless they are outliers.  Null
+    therefore fail.  The others are kept unless they are outliers: their distances
+    among their language and source, their language and all documents are
+    averaged, and the more documents a group has, the more its own counts.  Null
     languages and sources form groups of their own.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
@@ -146,11 +149,17 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
         for level, keys in enumerate((("lang", "source"), ("lang",), ()))])
     vectors = stored(statistics.where("not base_failed").select("row", F.array(*features).alias("x"), F.explode(levels).alias("of"))
                      .select("row", "x", "of.level", "of.group"), "vectors")
-    usable = vectors.groupBy("group", "level").count().where((F.col("count") >= MIN_GROUP) | (F.col("level") == 2))
-    usable = F.broadcast(usable) if usable.count() <= MAX_BROADCAST_GROUPS else usable
-    finest = (outlier_distances(vectors.drop("level"), len(features)).join(usable, "group")
-              .groupBy("row").agg(F.min_by("distance", "level").alias("distance")))
-    return statistics.join(finest, "row", "left").withColumn(
+    sizes = vectors.groupBy("group").count()
+    sizes = F.broadcast(sizes) if sizes.count() <= MAX_BROADCAST_GROUPS else sizes
+    measured = outlier_distances(vectors, len(features)).join(sizes, "group")
+    per_level = measured.groupBy("row").agg(*[F.max(F.when(F.col("level") == level, F.col(value))).alias(f"{value}{level}")
+                                              for level in range(3) for value in ("distance", "count")])
+    distance = F.col("distance2")
+    for level in (1, 0):
+        share = F.col(f"count{level}") / (F.col(f"count{level}") + EVEN_GROUP)
+        distance = share * F.col(f"distance{level}") + (1 - share) * distance
+    weighed = per_level.select("row", distance.alias("distance"))
+    return statistics.join(weighed, "row", "left").withColumn(
         "kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= CUTOFF))
 
 
