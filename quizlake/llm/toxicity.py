@@ -35,8 +35,9 @@ SAMPLE_PER_CLASS = 6_000
 CHANCE_ENTRIES = 1
 # Log likelihood ratio below which an entry says too little to count.
 MIN_EVIDENCE = 1.4
-# Odds that a document is toxic before anything is found in it.
-PRIOR_ODDS = 1 / 300
+# Odds that a document is toxic before anything is found in it.  The threshold then asks for evidence above 4.2; of 2,661
+# clean documents that a lexicon was learned from, one had as much.
+PRIOR_ODDS = 1 / 150
 QUOTED_FACTOR, ISOLATED_FACTOR = 0.25, 0.95
 THRESHOLD = 0.3
 
@@ -44,6 +45,8 @@ _WORD = re.compile(r"[\w@$*]+")
 _STEM_LENGTHS = (4, 5, 6, 7)
 _STEM = "-"  # a lexicon entry ending so matches every word that begins with it
 _QUOTES = re.compile("[\"“”„«»]")
+# Single marks are apostrophes too, so the side on which a word touches them matters.
+_OPENING_MARK, _CLOSING_MARK = re.compile(r"(?<!\w)['‘‚]"), re.compile(r"(?<!\s)['’‘](?!\w)")
 _CONTEXT_CHARACTERS = 120
 
 
@@ -257,9 +260,12 @@ def _without_variants(entries: list[tuple[str, float]]) -> list[str]:
 
 def _quoted(text: str, start: int, end: int) -> bool:
     """Whether the passage stands between quotation marks that open and close near it."""
-    line_start = text.rfind("\n", 0, start) + 1
-    before = len(_QUOTES.findall(text, max(line_start, start - _CONTEXT_CHARACTERS), start))
-    return before % 2 == 1 and _QUOTES.search(text, end, end + _CONTEXT_CHARACTERS) is not None
+    first = max(text.rfind("\n", 0, start) + 1, start - _CONTEXT_CHARACTERS)
+    if len(_QUOTES.findall(text, first, start)) % 2 == 1 and _QUOTES.search(text, end, end + _CONTEXT_CHARACTERS):
+        return True
+    opened = [mark.end() for mark in _OPENING_MARK.finditer(text, first, start)]
+    return (bool(opened) and not _CLOSING_MARK.search(text, opened[-1], start)
+            and _CLOSING_MARK.search(text, end, end + _CONTEXT_CHARACTERS) is not None)
 
 
 def toxicity_scores(docs: DataFrame, weights: dict[tuple[str, int], float]) -> DataFrame:

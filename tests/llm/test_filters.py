@@ -37,6 +37,17 @@ def test_misspelled_insults_count_and_quoted_ones_count_less(spark, lexicon):
     assert score[3] < toxicity.THRESHOLD and score[4] == score[5] == score[6] == 0
 
 
+def test_quotation_marks_of_all_kinds():
+    def quoted(text):
+        at = text.index("idiot")
+        return toxicity._quoted(text, at, at + 5)
+
+    assert all(map(quoted, ['she wrote "you idiot" to him', "she wrote 'you idiot' to him", "she wrote ‘you idiot’ to him",
+                            "er schrieb ‚idiot‘ an sie", "he said 'i don't like that idiot.'"]))
+    assert not any(map(quoted, ["you're an idiot and i don't care", "the students' idiot teacher", "'hello' said the idiot, 'good day'",
+                                'a 5" idiot', "'tis an idiot"]))
+
+
 def test_rare_abuse_and_short_words_are_learned_and_copied_words_are_not(spark):
     # made-up texts: "vrugmolt" and "qib" occur in 2 % of the toxic ones only, "tremolin" in one that was copied
     rows = [(made_up_text(i, 30), 0) for i in range(1_000)]
