@@ -1,8 +1,9 @@
 """Topic, part, bundle and answer-option breakdowns.
 
-Attempts are first reduced to one row per (student, question) or per
-question, and only then fanned out to the question's tags, so the explode
-works on aggregates rather than on the log.
+Figures per question are fanned out to its tags after the attempts are
+aggregated.  Figures per student are counted by tag straight from the log:
+students rarely repeat a question, so a row per student and question would hold
+nearly the whole log in memory, and there are far fewer tags than questions.
 """
 
 from __future__ import annotations
@@ -19,15 +20,17 @@ def _question_topics(questions: DataFrame) -> DataFrame:
     return questions.select("question_id", distinct_topic_tags("tags").alias("topics"))
 
 
+def _attempted_topics(graded: DataFrame, questions: DataFrame, *columns: str) -> DataFrame:
+    """A row per graded attempt and tag of its question, with ``columns`` of the attempt."""
+    topics = bounded_broadcast(_question_topics(questions), questions)
+    return graded.select("user_id", "question_id", *columns).join(topics, "question_id").select(
+        "user_id", "question_id", *columns, F.explode("topics").alias("tag"))
+
+
 def student_topic_accuracy(graded: DataFrame, questions: DataFrame) -> DataFrame:
     """Per student and topic tag: attempts, correct attempts and percent correct."""
-    per_question = graded.groupBy("user_id", "question_id").agg(
-        F.count(F.lit(1)).alias("attempts"), F.sum("is_correct").cast("long").alias("correct"))
-    topics = bounded_broadcast(_question_topics(questions), questions)
-    fanned = per_question.join(topics, "question_id").select(
-        "user_id", "attempts", "correct", F.explode("topics").alias("tag"))
-    per_tag = fanned.groupBy(F.col("user_id").alias("student_id"), "tag").agg(
-        F.sum("attempts").alias("attempts"), F.sum("correct").cast("long").alias("correct_attempts"))
+    per_tag = _attempted_topics(graded, questions, "is_correct").groupBy(F.col("user_id").alias("student_id"), "tag").agg(
+        F.count(F.lit(1)).alias("attempts"), F.sum("is_correct").cast("long").alias("correct_attempts"))
     return per_tag.withColumn("correctness", percent("correct_attempts", "attempts"))
 
 
@@ -54,10 +57,7 @@ def weak_topic_lectures(graded: DataFrame, questions: DataFrame, lectures: DataF
     Ranking happens per student over that student's tags; the tag vocabulary
     comes from the catalog, so each ranked group is catalog-bounded.
     """
-    wrong = graded.where(is_wrong()).groupBy("user_id", "question_id").agg(F.count(F.lit(1)).alias("wrong"))
-    topics = bounded_broadcast(_question_topics(questions), questions)
-    per_tag = (wrong.join(topics, "question_id").select("user_id", "wrong", F.explode("topics").alias("tag"))
-               .groupBy("user_id", "tag").agg(F.sum("wrong").alias("wrong_attempts")))
+    per_tag = _attempted_topics(graded.where(is_wrong()), questions).groupBy("user_id", "tag").agg(F.count(F.lit(1)).alias("wrong_attempts"))
     order = Window.partitionBy("user_id").orderBy(F.col("wrong_attempts").desc(), F.col("tag").asc())
     ranked = per_tag.withColumn("tag_rank", F.row_number().over(order).cast("int")).where(F.col("tag_rank") <= top)
     teaching = lectures.groupBy(F.col("tags").alias("tag")).agg(F.sort_array(F.collect_list("lecture_id")).alias("lecture_ids"))

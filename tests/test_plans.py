@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -32,3 +33,10 @@ def test_question_stats_reads_only_needed_columns(spark, smallest):
     plan = _plan(batch.question_stats(spark, smallest))
     assert "ReadSchema: struct<question_id:string,user_answer:string,elapsed_time:int>" in plan
     assert "PushedFilters: [IsNotNull(question_id)]" in plan
+
+
+@pytest.mark.parametrize("name", ["student_topic_accuracy", "weak_topic_lectures"])
+def test_topics_of_students_take_no_row_per_question_in_memory(spark, smallest, name):
+    keys = re.findall(r"^Keys \[\d+\]: \[(.*)\]$", _plan(getattr(batch, name)(spark, smallest)), re.MULTILINE)
+    assert any("tag#" in columns for columns in keys)
+    assert not any("question_id#" in columns for columns in keys)
