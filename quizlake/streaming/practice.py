stream_accuracy_alerts: count days with Spark instead of per student in Python

Symptom: keeping accuracy alerts took 3192 CPU seconds per GB of attempts, nearly all of them in Python.
Evidence: over 4.4 million attempts, Python took 3049 of these seconds; every attempt was sent to a Python function called once per student, which built several small pandas frames for each.
Fix: attempts are counted by student and day before the shuffle, a window compares each day with those before, and the sink holds the days of each student, so later batches start from there. A stream started by an earlier version can't go on from its checkpoint; start it in a new folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3484 -> 210 s, shuffle 0.13 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.31 GB, longest task 31 -> 7 s, peak JVM execution memory of a task 84 -> 72 MB; at 6 GB of input CPU 16279 -> 697 s, shuffle 0.78 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.84 GB, longest task 122 -> 19 s, peak JVM execution memory of a task 201 -> 101 MB; with hot keys, at 1 GB of input CPU 2003 -> 300 s, shuffle 0.15 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.32 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 638 -> 72 MB.

@@ -1,7 +1,8 @@
 """Per-student state over a stream: study sessions and alerts for falling accuracy.
 
 Events may arrive in any order and as late as they like, so the state keeps
-what is needed to place them: a student's event times, or their counts per day.
+what is needed to place them: a student's event times, or their counts per day,
+which the sink itself holds.
 Each micro-batch writes, for every student it touched, all of their current
 results; the newest such set is the student's, which also withdraws results
 that a late event undoes.
@@ -13,13 +14,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quizlake.functions.expressions import is_correct
+from quizlake.functions.expressions import is_correct, percent
 from quizlake.operators.broadcast import bounded_broadcast
-from quizlake.streaming.sinks import write_batch
+from quizlake.streaming.sinks import latest_sets, write_batch, write_sets
 
 SESSION_GAP_MS = 1_800_000
 DAY_MS = 86_400_000
@@ -28,7 +29,6 @@ ALERT_ATTEMPTS = 20
 ALERT_SHARE = 5
 
 _EVENT = np.dtype([("time", "<i8"), ("is_view", "?"), ("content", "<i8")])
-_DAY = np.dtype([("day", "<i8"), ("attempts", "<i8"), ("correct", "<i8")])
 
 
 def _known(state, dtype: np.dtype) -> np.ndarray:
@@ -48,14 +48,14 @@ def study_sessions(events: np.ndarray, gap_ms: int = SESSION_GAP_MS) -> pd.DataF
     return pd.DataFrame({"start_ts": events["time"][starts], "end_ts": events["time"][ends - 1], "attempts": ends - starts - views, "views": views})
 
 
-def accuracy_alerts(days: np.ndarray) -> pd.DataFrame:
-    """Days of one student, in order, whose share of right answers is at least a fifth of all below that of the days before."""
-    attempts, correct = days["attempts"], days["correct"]
-    earlier, earlier_correct = np.cumsum(attempts) - attempts, np.cumsum(correct) - correct
+def accuracy_alerts(days: DataFrame) -> DataFrame:
+    """Each student's days beside all before them; ``is_alert`` if the share of right answers is at least a fifth of all below the earlier one."""
+    before = Window.partitionBy("student_id").orderBy("day_number").rowsBetween(Window.unboundedPreceding, -1)
+    attempts, correct, earlier, earlier_correct = map(F.col, ("attempts", "correct", "earlier_attempts", "earlier_correct"))
     fell = ALERT_SHARE * (earlier_correct * attempts - correct * earlier) >= attempts * earlier
-    low = fell & (attempts >= ALERT_ATTEMPTS) & (earlier >= ALERT_ATTEMPTS)
-    return pd.DataFrame({"day_number": days["day"][low], "attempts": attempts[low], "correctness": 100.0 * correct[low] / attempts[low],
-                         "earlier_attempts": earlier[low], "earlier_correctness": 100.0 * earlier_correct[low] / earlier[low]})
+    return days.select("student_id", "day_number", "attempts", "correct", F.sum("attempts").over(before).alias("earlier_attempts"),
+                       F.sum("correct").over(before).alias("earlier_correct")).withColumn(
+        "is_alert", fell & (attempts >= ALERT_ATTEMPTS) & (earlier >= ALERT_ATTEMPTS))
 
 
 def _update_sessions(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -65,20 +65,6 @@ def _update_sessions(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iter
     yield study_sessions(events).assign(student_id=key[0])[["student_id", "start_ts", "end_ts", "attempts", "views"]]
 
 
-def _update_alerts(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    counts = np.concatenate([_known(state, _DAY), _arrived(batches, _DAY)])
-    number, place = np.unique(counts["day"], return_inverse=True)
-    days = np.zeros(len(number), dtype=_DAY)
-    days["day"] = number
-    np.add.at(days["attempts"], place, counts["attempts"])
-    np.add.at(days["correct"], place, counts["correct"])
-    state.update((days.tobytes(),))
-    # the first row only says that the student's alerts are these
-    alerts = pd.concat([pd.DataFrame({"day_number": [None]}), accuracy_alerts(days).astype({"day_number": object})], ignore_index=True)
-    columns = ["student_id", "day_number", "attempts", "correctness", "earlier_attempts", "earlier_correctness"]
-    yield alerts.assign(student_id=key[0])[columns].astype({"day_number": "Int64", "attempts": "Int64", "earlier_attempts": "Int64"})
-
-
 def _start(rows: DataFrame, update, schema: str, sink: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     results = rows.groupBy("user_id").applyInPandasWithState(update, schema, "known binary", "update", "NoTimeout")
     writer = (results.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
@@ -106,16 +92,27 @@ def current_study_sessions(spark: SparkSession, sink: str) -> DataFrame:
     return _newest(spark, sink).select("student_id", "start_ts", "end_ts", "attempts", "views")
 
 
+def _renew_alerts(graded: DataFrame, batch_id: int, sink: str) -> None:
+    """Add a micro-batch to the days of its students and write all of these days anew."""
+    days = graded.groupBy("student_id", "day_number").agg(F.count(F.lit(1)).alias("attempts"), F.sum("is_correct").alias("correct"))
+    if batch_id:
+        known = latest_sets(graded.sparkSession, sink, "student_id", batch_id).join(days.select("student_id"), "student_id", "left_semi")
+        days = known.select(days.columns).union(days).groupBy("student_id", "day_number").agg(
+            F.sum("attempts").alias("attempts"), F.sum("correct").alias("correct"))
+    write_sets(accuracy_alerts(days), sink, batch_id, "student_id")
+
+
 def start_accuracy_alerts(attempts: DataFrame, questions: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start keeping alerts from the stream of attempts and the static question catalog."""
     catalog = bounded_broadcast(questions.select("question_id", "correct_answer"), questions)
-    days = attempts.join(catalog, "question_id").select("user_id", F.floor(F.col("timestamp") / DAY_MS).alias("day"),
-                                                        F.lit(1).cast("long").alias("attempts"), is_correct().cast("long").alias("correct"))
-    return _start(days, _update_alerts, "student_id long, day_number long, attempts long, correctness double, earlier_attempts long, "
-                  "earlier_correctness double", sink, checkpoint, available_now)
+    graded = attempts.where("user_id is not null").join(catalog, "question_id").select(
+        F.col("user_id").alias("student_id"), F.floor(F.col("timestamp") / DAY_MS).alias("day_number"), is_correct().alias("is_correct"))
+    writer = graded.writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda df, batch_id: _renew_alerts(df, batch_id, sink))
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
 
 
 def current_accuracy_alerts(spark: SparkSession, sink: str) -> DataFrame:
     day = F.date_add(F.lit("1970-01-01").cast("date"), F.col("day_number").cast("int"))
-    return _newest(spark, sink).where("day_number is not null").select(
-        "student_id", day.alias("day"), "attempts", "correctness", "earlier_attempts", "earlier_correctness")
+    return latest_sets(spark, sink, "student_id").where("is_alert").select(
+        "student_id", day.alias("day"), "attempts", percent("correct", "attempts").alias("correctness"),
+        "earlier_attempts", percent("earlier_correct", "earlier_attempts").alias("earlier_correctness"))

@@ -104,6 +104,20 @@ def test_running_totals_are_read_from_the_last_summary_on(spark, tmp_path):
     assert dict(map(tuple, sinks.latest_per_key(spark, sink, ["question_id"], per_summary=3).collect())) == expected
 
 
+def test_rows_of_a_key_are_those_of_its_newest_batch(spark, tmp_path):
+    sink, expected = str(tmp_path / "sets"), {}
+    for batch_id in range(9):
+        changed = {f"s{batch_id % 4}": [batch_id, *range(batch_id % 3)], f"only{batch_id}": [batch_id]}
+        expected |= changed
+        rows = spark.createDataFrame([(key, value) for key, values in changed.items() for value in values], "student string, day long")
+        for _ in range(2):  # a batch repeated after a stop changes nothing
+            sinks.write_sets(rows, sink, batch_id, "student", per_summary=3)
+        for before in (None, batch_id + 1):
+            found = sinks.latest_sets(spark, sink, "student", before, per_summary=3)
+            assert sorted(map(tuple, found.collect())) == sorted((key, value) for key, values in expected.items() for value in values)
+    assert spark.read.parquet(sink).where("batch = 6").select("student").distinct().count() == 4 + 7
+
+
 def test_attempts_delivered_again_after_a_restart_are_kept_once(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     watched, sink, checkpoint = (os.path.join(work, name) for name in ("incoming", "sink", "cp"))
