stream_study_sessions: find sessions with windows instead of per student in Python

Symptom: keeping study sessions took 1494 CPU seconds per GB of attempts and views, nine tenths of them in Python.
Evidence: over 4.7 million events, Python took 1352 of these seconds; every event was sent to a Python function called once per student, which also kept all of the student's events in the stream's state.
Fix: events are stored as a table, dealt out by student and sorted once, and windows over that order drop events sent twice and find where sessions begin and end. Later batches compare only events near their own in time and join new events to the sessions already known. A stream started by an earlier version can't go on from its checkpoint; start it in a new folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1493 -> 358 s, shuffle 0.90 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 1.18 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 50 -> 42 MB; at 6 GB of input CPU 6910 -> 959 s, shuffle 5.40 -> 4.98 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 7.07 GB, longest task 42 -> 10 s, peak JVM execution memory of a task 206 -> 168 MB; with hot keys, at 1 GB of input CPU 1251 -> 341 s, shuffle 0.90 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 1.22 GB, longest task 30 -> 14 s, peak JVM execution memory of a task 638 -> 738 MB.

@@ -1,19 +1,18 @@
-"""Per-student state over a stream: study sessions and alerts for falling accuracy.
-
-Events may arrive in any order and as late as they like, so the state keeps
-what is needed to place them: a student's event times, or their counts per day,
-which the sink itself holds.
-Each micro-batch writes, for every student it touched, all of their current
-results; the newest such set is the student's, which also withdraws results
-that a late event undoes.
+"""Study sessions and alerts for falling accuracy, kept per student over a stream.
+
+Events may arrive in any order and as late as they like.  Each micro-batch
+writes, for every student it touched, all of their current results; the newest
+such set is the student's, which also withdraws results that a late event
+undoes.  Later batches go on from these sets: counts per day are added up, and
+sessions are joined where new events close the gap between them.  Events are
+stored as well, to know those that are sent again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,24 +27,32 @@ DAY_MS = 86_400_000
 ALERT_ATTEMPTS = 20
 ALERT_SHARE = 5
 
-_EVENT = np.dtype([("time", "<i8"), ("is_view", "?"), ("content", "<i8")])
-
-
-def _known(state, dtype: np.dtype) -> np.ndarray:
-    return np.frombuffer(state.get[0], dtype=dtype) if state.exists else np.zeros(0, dtype=dtype)
-
-
-def _arrived(batches: Iterator[pd.DataFrame], dtype: np.dtype) -> np.ndarray:
-    parts = [np.rec.fromarrays([batch[name] for name in dtype.names], dtype=dtype) for batch in batches]
-    return np.concatenate(parts) if parts else np.zeros(0, dtype=dtype)
-
-
-def study_sessions(events: np.ndarray, gap_ms: int = SESSION_GAP_MS) -> pd.DataFrame:
-    """Sessions of one student's distinct events in time order; a new one starts after more than ``gap_ms`` without any."""
-    starts = np.flatnonzero(np.diff(events["time"], prepend=events["time"][:1] - gap_ms - 1) > gap_ms)
-    ends = np.append(starts[1:], len(events))
-    views = np.add.reduceat(events["is_view"].astype(np.int64), starts)
-    return pd.DataFrame({"start_ts": events["time"][starts], "end_ts": events["time"][ends - 1], "attempts": ends - starts - views, "views": views})
+_EVENT = ["student_id", "time", "content"]
+# The time of events that have none: before all others, and part of the student's first session.
+_NO_TIME = -(2 ** 63)
+
+
+def study_sessions(spans: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Sessions made up of single events and of earlier sessions; a student's new one starts after more than ``gap_ms`` without any.
+
+    Events of equal ``content`` at the same time are one; earlier sessions have none.
+    All steps go through a student's rows in the same order, so they are sorted once.
+    """
+    in_order = Window.partitionBy("student_id").orderBy("start_ts", "content")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    start, until = F.col("start_ts"), F.col("until")
+    compared = spans.withColumns({
+        "is_copy": (F.lag("start_ts").over(in_order) == start) & (F.lag("content").over(in_order) == F.col("content")),
+        "until": F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))})
+    is_start = until.isNull() | (until != _NO_TIME) & (start > until + gap_ms)
+    counted = compared.withColumn("is_start", is_start).withColumns({
+        "session_start": F.last(F.when(F.col("is_start"), start), ignorenulls=True).over(so_far),
+        "session_end": F.max("end_ts").over(so_far),
+        "is_last": F.lead("is_start", 1, True).over(in_order),
+        **{c: F.sum(F.when(F.col("is_copy"), 0).otherwise(F.col(c))).over(so_far) for c in ("attempts", "views")}})
+    ends = counted.where("is_last")
+    return ends.select("student_id", F.col("session_start").alias("start_ts"), F.col("session_end").alias("end_ts"),
+                       *[(F.col(c) - F.lag(c, 1, 0).over(in_order)).alias(c) for c in ("attempts", "views")])
 
 
 def accuracy_alerts(days: DataFrame) -> DataFrame:
@@ -58,38 +65,48 @@ def accuracy_alerts(days: DataFrame) -> DataFrame:
         "is_alert", fell & (attempts >= ALERT_ATTEMPTS) & (earlier >= ALERT_ATTEMPTS))
 
 
-def _update_sessions(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    # sorted by time; an event that was sent twice is there once
-    events = np.unique(np.concatenate([_known(state, _EVENT), _arrived(batches, _EVENT)]))
-    state.update((events.tobytes(),))
-    yield study_sessions(events).assign(student_id=key[0])[["student_id", "start_ts", "end_ts", "attempts", "views"]]
-
-
-def _start(rows: DataFrame, update, schema: str, sink: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    results = rows.groupBy("user_id").applyInPandasWithState(update, schema, "known binary", "update", "NoTimeout")
-    writer = (results.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: write_batch(df, sink, batch_id)))
+def _start(rows: DataFrame, renew: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(renew)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
 
 
-def _newest(spark: SparkSession, sink: str) -> DataFrame:
-    """The rows of each student's newest batch."""
-    rows = spark.read.parquet(sink)
-    return rows.join(rows.groupBy("student_id").agg(F.max("batch").alias("batch")), ["student_id", "batch"]).drop("batch")
+def _new_events(events: DataFrame, batch_id: int) -> DataFrame:
+    """The events of a micro-batch that no batch before it has brought."""
+    new = events.where(F.col("batch") == batch_id).drop("batch")
+    if not batch_id:
+        # dealt out for the sessions before their wider columns are added; merging these parts would only make each task sort more
+        return new.repartition(int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")), "student_id")
+    first, last = new.agg(F.min("time"), F.max("time")).first()
+    return new.join(events.where((F.col("batch") < batch_id) & F.col("time").between(first, last)), _EVENT, "left_anti")
+
+
+def _renew_sessions(arrived: DataFrame, batch_id: int, store: str) -> None:
+    """Store a micro-batch's events and write all sessions of the students with new ones."""
+    events, sink = os.path.join(store, "events"), os.path.join(store, "sink")
+    write_batch(arrived, events, batch_id)
+    spark = arrived.sparkSession
+    spans = _new_events(spark.read.parquet(events), batch_id).select(
+        "student_id", F.col("time").alias("start_ts"), F.col("time").alias("end_ts"), "content",
+        (~F.col("is_view")).cast("long").alias("attempts"), F.col("is_view").cast("long").alias("views"))
+    if batch_id:
+        known = latest_sets(spark, sink, "student_id", batch_id).join(spans.select("student_id"), "student_id", "left_semi")
+        spans = spans.unionByName(known, allowMissingColumns=True)
+    write_sets(study_sessions(spans), sink, batch_id, "student_id")
 
 
-def start_study_sessions(attempts: DataFrame, views: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start keeping sessions from the streams of attempts and of lecture views."""
+def start_study_sessions(attempts: DataFrame, views: DataFrame, store: str, available_now: bool = True) -> StreamingQuery:
+    """Start keeping sessions below ``store`` from the streams of attempts and of lecture views."""
     def events(stream: DataFrame, time: str, is_view: bool, *ignored: str) -> DataFrame:
         content = [part for c in stream.columns if c not in ("user_id", time, *ignored) for part in (F.col(c).isNull(), F.col(c))]
-        return stream.select("user_id", F.col(time).alias("time"), F.lit(is_view).alias("is_view"), F.xxhash64(*content).alias("content"))
+        return stream.where("user_id is not null").select(
+            F.col("user_id").alias("student_id"), F.coalesce(time, F.lit(_NO_TIME)).alias("time"), F.lit(is_view).alias("is_view"), F.xxhash64(F.lit(is_view), *content).alias("content"))
 
     both = events(attempts, "timestamp", False, "interaction_id").union(events(views, "watched_at", True))
-    return _start(both, _update_sessions, "student_id long, start_ts long, end_ts long, attempts long, views long", sink, checkpoint, available_now)
+    return _start(both, lambda df, batch_id: _renew_sessions(df, batch_id, store), os.path.join(store, "checkpoint"), available_now)
 
 
-def current_study_sessions(spark: SparkSession, sink: str) -> DataFrame:
-    return _newest(spark, sink).select("student_id", "start_ts", "end_ts", "attempts", "views")
+def current_study_sessions(spark: SparkSession, store: str) -> DataFrame:
+    return latest_sets(spark, os.path.join(store, "sink"), "student_id").select("student_id", "start_ts", "end_ts", "attempts", "views")
 
 
 def _renew_alerts(graded: DataFrame, batch_id: int, sink: str) -> None:
@@ -107,8 +124,7 @@ def start_accuracy_alerts(attempts: DataFrame, questions: DataFrame, sink: str,
     catalog = bounded_broadcast(questions.select("question_id", "correct_answer"), questions)
     graded = attempts.where("user_id is not null").join(catalog, "question_id").select(
         F.col("user_id").alias("student_id"), F.floor(F.col("timestamp") / DAY_MS).alias("day_number"), is_correct().alias("is_correct"))
-    writer = graded.writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda df, batch_id: _renew_alerts(df, batch_id, sink))
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
+    return _start(graded, lambda df, batch_id: _renew_alerts(df, batch_id, sink), checkpoint, available_now)
 
 
 def current_accuracy_alerts(spark: SparkSession, sink: str) -> DataFrame:
