practice_recommendations: gather only the questions tried on each student's weakest topic

Symptom: recommendations spilled to disk on a large attempt log: 1223 MB over 44 million attempts (0.7 GB), by the event log of a session with 6 cores and 5.4 GB heap.
Evidence: attempts were first reduced to a row per student and question, and the questions tried were then listed for every topic of a student. Students rarely repeat a question, so a task held nearly its whole share of the log, up to 436 MB, and nearly all lists were thrown away.
Fix: wrong answers are counted by student and topic first, which gives one topic per student. The log then streams past this small table, and only questions tried on that topic are listed.
Effect: at 1 GB of input CPU 1335 -> 486 s, shuffle 3.58 -> 0.74 GB, spill 1.72 -> 0.00 GB, read 0.20 -> 0.30 GB, longest task 54 -> 11 s, peak JVM execution memory of a task 370 -> 302 MB; at 6 GB of input CPU 4747 -> 1786 s, shuffle 24.16 -> 4.61 GB, spill 7.59 -> 0.00 GB, read 1.23 -> 1.78 GB, longest task 42 -> 36 s, peak JVM execution memory of a task 605 -> 738 MB; with hot keys, at 1 GB of input CPU 613 -> 330 s, shuffle 2.46 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.30 GB, longest task 19 -> 5 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -70,27 +70,28 @@ def weak_topic_lectures(graded: DataFrame, questions: DataFrame, lectures: DataF
 def practice_recommendations(graded: DataFrame, stats: DataFrame, questions: DataFrame, length: int = 10) -> DataFrame:
     """Per student, up to ``length`` questions not tried yet on the tag they got wrong most often, easiest first.
 
-    Questions that nobody has attempted come last.  The lists compared per
-    student, tried questions of one tag and the tag's questions in order, are
-    bounded by the catalog.
+    Questions that nobody has attempted come last.  Each student's tag is found
+    first, so that only the questions tried on it are gathered.  The lists
+    compared per student, these and the tag's questions in order, are bounded
+    by the catalog.
     """
-    topics = _question_topics(questions)
-    tried = graded.groupBy("user_id", "question_id").agg(F.count(F.when(is_wrong(), True)).alias("wrong"))
-    per_tag = (tried.join(bounded_broadcast(topics, questions), "question_id")
-               .select("user_id", "question_id", "wrong", F.explode("topics").alias("tag"))
-               .groupBy("user_id", "tag").agg(F.sum("wrong").alias("wrong"), F.collect_list("question_id").alias("tried")))
-    weakest = per_tag.where("wrong > 0").groupBy("user_id").agg(
-        F.min_by(F.struct("tag", "tried"), F.struct(-F.col("wrong"), "tag")).alias("weakest")).select("user_id", "weakest.*")
-    rated = topics.join(stats.select("question_id", "average_correctness"), "question_id", "left")
-    correctness = F.col("average_correctness")
-    by_ease = F.struct(correctness.isNull().alias("unrated"), (-correctness).alias("order"), "question_id", "average_correctness")
-    per_topic = rated.select(F.explode("topics").alias("tag"), by_ease.alias("question")).groupBy("tag").agg(
-        F.sort_array(F.collect_set("question")).alias("questions"))
-    untried = F.filter("questions", lambda q: ~F.array_contains("tried", q["question_id"]))
-    return weakest.join(bounded_broadcast(per_topic, questions), "tag").select(
-        "user_id", "tag", F.posexplode(F.slice(untried, 1, length)).alias("at", "question")).select(
-        F.col("user_id").alias("student_id"), (F.col("at") + 1).cast("int").alias("position"), "tag",
-        "question.question_id", "question.average_correctness")
+    wrong = _attempted_topics(graded.where(is_wrong()), questions).groupBy("user_id", "tag").agg(F.count(F.lit(1)).alias("wrong"))
+    weakest = wrong.groupBy("user_id").agg(F.min_by("tag", F.struct(-F.col("wrong"), "tag")).alias("tag"))
+    on_tag = _question_topics(questions).select("question_id", F.explode("topics").alias("tag"))
+    # one row per student is held in memory, and the log streams past unsorted
+    attempts = graded.select(F.col("user_id").alias("student_id"), "question_id")
+    tried = (attempts.join(weakest.hint("shuffle_hash"), F.col("student_id").eqNullSafe(F.col("user_id")))
+             .join(bounded_broadcast(on_tag, questions), ["question_id", "tag"], "left_semi")
+             .groupBy("student_id", "tag").agg(F.collect_set("question_id").alias("tried")))
+    correctness = stats.select("question_id", "average_correctness")
+    by_ease = F.struct(F.col("average_correctness").isNull(), -F.col("average_correctness"), "question_id")
+    per_tag = on_tag.where("question_id is not null").join(correctness, "question_id", "left").groupBy("tag").agg(
+        F.sort_array(F.collect_set(by_ease)).getField("question_id").alias("questions"))
+    untried = F.array_except("questions", "tried")  # keeps the order
+    chosen = tried.join(bounded_broadcast(per_tag, questions), "tag").select(
+        "student_id", "tag", F.posexplode(F.slice(untried, 1, length)).alias("at", "question_id"))
+    return chosen.join(bounded_broadcast(correctness, questions), "question_id", "left").select(
+        "student_id", (F.col("at") + 1).cast("int").alias("position"), "tag", "question_id", "average_correctness")
 
 
 def tag_cooccurrence(questions: DataFrame) -> DataFrame:
